@@ -30,7 +30,8 @@ _ACCENTED = "ÀÁÂÃÄÅàáâãäåÈÉÊËèéêëÌÍÎÏìíîïÒÓÔÕÖ
 _BARE = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
 
 
-def _fold_py(s: str) -> str:
+def fold_text(s: str) -> str:
+    """Accent-free lower-case form of a Python string."""
     decomposed = unicodedata.normalize("NFD", s)
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
@@ -67,7 +68,7 @@ def canonical_category(raw: Column, keep_unmatched: bool = True) -> Column:
     Only unmatched text that still holds combining marks goes through Python
     (for NFC); every other row stays in generated JVM code.
     """
-    lookup = F.create_map(*[x for name in CANONICAL_CATEGORIES for x in (F.lit(_fold_py(name)), F.lit(name))])
+    lookup = F.create_map(*[x for name in CANONICAL_CATEGORIES for x in (F.lit(fold_text(name)), F.lit(name))])
     trimmed = strip_ws(raw)
     canon = F.try_element_at(lookup, fold(trimmed))
     if not keep_unmatched:

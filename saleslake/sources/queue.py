@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import MONEY, parse_amount, parse_digits
-from saleslake.functions.text import canonical_category
+from saleslake.functions.text import CANONICAL_CATEGORIES, fold_text, canonical_category
 
 ANONYMOUS_BUYER = 1000000000
 
@@ -65,6 +65,12 @@ def json_text(v: Column, field: str) -> Column:
     return F.try_variant_get(v, f"$.{field}", "string")
 
 
+def json_string(v: Column, field: str) -> Column:
+    """A top-level payload field only when it is a JSON string; null otherwise."""
+    is_string = F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")) == F.lit("STRING")
+    return F.when(is_string, json_text(v, field))
+
+
 def _is_json_integer(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")).isin(*_INTEGER_TYPES)
 
@@ -102,8 +108,8 @@ def parse_messages(msgs: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
     """Every message with its typed payload fields and ``motivo``.
 
     ``motivo`` is null for a valid payload, else the first failing check of
-    ``REASONS``.  ``extras`` names further payload fields returned as raw text
-    (for example ``canal`` or ``cupom``).  Rows are neither dropped nor
+    ``REASONS``.  ``extras`` names further payload fields returned when they
+    hold a JSON string (for example ``canal`` or ``cupom``).  Rows are neither dropped nor
     deduplicated here.
     """
     v = F.col("_payload")
@@ -121,7 +127,7 @@ def parse_messages(msgs: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
         valor.cast(MONEY).alias("valor_total"),
         venda.alias("data_venda"),
     ]
-    columns += [json_text(v, name).alias(name) for name in extras]
+    columns += [json_string(v, name).alias(name) for name in extras]
     motivo = (
         F.when(F.col("carga").isNull(), F.lit("nulo"))
         .when(~is_object, F.lit("json_invalido"))
@@ -176,6 +182,14 @@ def quarantine(msgs: DataFrame) -> DataFrame:
     )
 
 
+def canonical_category_sql(expr: str, keep_unmatched: bool = True) -> str:
+    """DuckDB expression of the category rule for an already trimmed, NFC text ``expr``."""
+    folded = f"lower(strip_accents({expr}))"
+    arms = " ".join(f"WHEN {folded} = '{fold_text(name)}' THEN '{name}'" for name in CANONICAL_CATEGORIES)
+    rest = expr if keep_unmatched else "NULL"
+    return f"CASE WHEN {expr} = '' THEN NULL {arms} ELSE {rest} END"
+
+
 # DuckDB statement of the same parsing rules, over a view ``mensagens_venda``.
 # Tests compare the Spark jobs with it; every queue report's SQL starts here.
 # Times come out as naive UTC timestamps.
@@ -198,7 +212,9 @@ WITH msg AS (
          json_extract_string(j, '$.valor_total') AS s_valor,
          json_extract_string(j, '$.data_venda')  AS s_venda,
          json_type(j, '$.data_venda')            AS t_venda,
-         regexp_replace(nfc_normalize(json_extract_string(j, '$.categoria')), '^\s+|\s+$', '', 'g') AS s_cat
+         regexp_replace(nfc_normalize(json_extract_string(j, '$.categoria')), '^\s+|\s+$', '', 'g') AS s_cat,
+         CASE WHEN json_type(j, '$.canal') = 'VARCHAR' THEN json_extract_string(j, '$.canal') END AS canal,
+         CASE WHEN json_type(j, '$.cupom') = 'VARCHAR' THEN json_extract_string(j, '$.cupom') END AS cupom
   FROM msg
 ), typed AS (
   SELECT *,
@@ -219,20 +235,7 @@ WITH msg AS (
            THEN make_timestamp(epoch_us(TRY_CAST(s_venda || '+00:00' AS TIMESTAMPTZ)))
          WHEN regexp_full_match(s_venda, '-?\d+') AND t_venda IN ('BIGINT', 'UBIGINT')
            THEN epoch_ms(TRY_CAST(s_venda AS BIGINT)) END AS data_venda,
-    CASE WHEN s_cat = '' THEN NULL
-         WHEN lower(strip_accents(s_cat)) = 'alimentos' THEN 'Alimentos'
-         WHEN lower(strip_accents(s_cat)) = 'bebidas' THEN 'Bebidas'
-         WHEN lower(strip_accents(s_cat)) = 'eletronicos' THEN 'Eletrônicos'
-         WHEN lower(strip_accents(s_cat)) = 'higiene' THEN 'Higiene'
-         WHEN lower(strip_accents(s_cat)) = 'limpeza' THEN 'Limpeza'
-         WHEN lower(strip_accents(s_cat)) = 'vestuario' THEN 'Vestuário'
-         WHEN lower(strip_accents(s_cat)) = 'livros' THEN 'Livros'
-         WHEN lower(strip_accents(s_cat)) = 'brinquedos' THEN 'Brinquedos'
-         WHEN lower(strip_accents(s_cat)) = 'casa e jardim' THEN 'Casa e Jardim'
-         WHEN lower(strip_accents(s_cat)) = 'esportes' THEN 'Esportes'
-         WHEN lower(strip_accents(s_cat)) = 'beleza' THEN 'Beleza'
-         WHEN lower(strip_accents(s_cat)) = 'papelaria' THEN 'Papelaria'
-         ELSE s_cat END AS categoria
+    """ + canonical_category_sql("s_cat") + r""" AS categoria
   FROM fields
 ), checked AS (
   SELECT *,
