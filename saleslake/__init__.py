@@ -9,4 +9,10 @@ Every function takes and returns Spark DataFrames (or paths), so the same
 transformations serve batch jobs and Structured Streaming queries.
 """
 
-__all__ = ["session"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions shipped to executors (the few pandas UDFs) are pickled with
+# their code, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
