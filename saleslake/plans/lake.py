@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.session import run_folder
 from saleslake.sources import lake
-from saleslake.sources.queue import EVENT_COLUMNS
+from saleslake.sources.queue import EVENT_COLUMNS, SALES_EVENTS_SQL
 from saleslake.streaming import ingest
 from saleslake.streaming.sources import queue_stream
 
@@ -28,3 +28,41 @@ def queue_to_lake_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Each sales event landed exactly once from the queue stream; read back."""
     return lake.read_lake(spark, land_queue(spark, root, dedup=True)).select(*EVENT_COLUMNS, "dt")
+
+
+# DuckDB statements of the same results.
+QUEUE_TO_LAKE_INGEST_SQL = SALES_EVENTS_SQL + """
+SELECT DISTINCT ON (deslocamento) evento_id, cliente_id, produto_id, categoria, quantidade, valor_total, data_venda,
+       CAST(data_venda AS DATE) AS dt
+FROM valid
+"""
+
+STREAM_DEDUP_INGEST_SQL = SALES_EVENTS_SQL + """
+SELECT evento_id, cliente_id, produto_id, categoria, quantidade, valor_total, data_venda, CAST(data_venda AS DATE) AS dt FROM sales
+"""
+
+STREAM_ENRICHED_SALES_SQL = SALES_EVENTS_SQL + """
+SELECT s.evento_id, s.cliente_id, s.produto_id, s.categoria, s.quantidade, s.valor_total, s.data_venda,
+       p.nome AS nome_produto, p.preco_lista, c.segmento, c.uf
+FROM sales s LEFT JOIN produtos p ON s.produto_id = p.produto_id LEFT JOIN consumidores c ON s.cliente_id = c.cliente_id
+"""
+
+STREAM_RUNNING_CATEGORY_TOTALS_SQL = SALES_EVENTS_SQL + """
+SELECT categoria, count(*) AS eventos, CAST(sum(valor_total) AS DECIMAL(18,2)) AS faturamento,
+       CAST(sum(quantidade) AS BIGINT) AS itens, max(data_venda) AS ultima_venda
+FROM sales GROUP BY 1
+"""
+
+# With the whole queue read in one micro-batch no event is late, and the
+# windows appended are those closed by the final watermark.
+STREAM_CATEGORY_WINDOWS_SQL = SALES_EVENTS_SQL + """
+, w AS (
+  SELECT categoria,
+         time_bucket(INTERVAL 30 SECOND, data_venda, TIMESTAMP '1970-01-01') AS window_start,
+         count(*) AS qtd_eventos, CAST(sum(valor_total) AS DOUBLE) AS faturamento, CAST(sum(quantidade) AS BIGINT) AS qtd_itens
+  FROM sales GROUP BY 1, 2)
+SELECT categoria, window_start, window_start + INTERVAL 30 SECOND AS window_end, qtd_eventos, faturamento, qtd_itens,
+       CAST(window_start AS DATE) AS dt
+FROM w
+WHERE window_start + INTERVAL 30 SECOND <= (SELECT max(data_venda) FROM valid) - INTERVAL 30 SECOND
+"""
