@@ -45,3 +45,10 @@ def table_insert(spark: SparkSession, root: str) -> DataFrame:
     catalog.table_insert(spark, name, customers)
     catalog.table_insert(spark, name, customers)
     return catalog.table_select_all(spark, name)
+
+
+def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Create a catalog table, fill it with produtos, read it back sorted by id, then drop it with its files."""
+    products = load(spark, root, "produtos")
+    name = catalog.unique_name("etl", "produtos")
+    return catalog.table_lifecycle(spark, name, products, ["produto_id"], run_folder(spark, "ciclo"))

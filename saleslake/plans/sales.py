@@ -456,3 +456,32 @@ SELECT particao, linhas, count(*) AS mensagens, min(deslocamento) AS deslocament
 FROM o JOIN raw USING (particao) GROUP BY particao, linhas, primeira_publicacao, ultima_publicacao
 """
 
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Four k-means segments of identified customers by recency, frequency and spend."""
+    from saleslake.operators import models
+
+    shared_root(spark)
+    return models.kmeans_segments(_events(spark, root))
+
+
+def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue forecast per category for 2024-03-18 to 2024-03-31 from the earlier history."""
+    from saleslake.operators import models
+
+    return models.revenue_forecast(_events(spark, root))
+
+
+def repeat_buyer_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each odd-id identified customer buys again from 2024-03-18 on."""
+    from saleslake.operators import models
+
+    return models.repeat_buyer_propensity(_events(spark, root), load(spark, root, "consumidores"))
+
+
+def sales_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each sale's price, quantity and hour are for its product and customer."""
+    from saleslake.operators import models
+
+    return models.anomaly_scores(_events(spark, root), load(spark, root, "produtos"))
