@@ -52,3 +52,9 @@ def table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     products = load(spark, root, "produtos")
     name = catalog.unique_name("etl", "produtos")
     return catalog.table_lifecycle(spark, name, products, ["produto_id"], run_folder(spark, "ciclo"))
+
+
+# DuckDB statement of the lifecycle's result: produtos as stored.
+TABLE_LIFECYCLE_SQL = """
+SELECT produto_id, nome, categoria, preco_lista, ativo, make_timestamp(epoch_us(atualizado_em)) AS atualizado_em FROM produtos
+"""
