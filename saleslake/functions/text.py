@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The twelve canonical product category names of the sales database.
 CANONICAL_CATEGORIES = (
@@ -51,10 +49,9 @@ def fold(c: Column) -> Column:
     return F.lower(F.translate(F.regexp_replace(c, r"\p{M}+", ""), _ACCENTED, _BARE))
 
 
-@F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC composition; Spark has no built-in for it."""
-    return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else None)
+def nfc(c: Column) -> Column:
+    """Unicode NFC composition, done in the JVM by ICU (which Spark ships for collations)."""
+    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
 
 
 def canonical_category(raw: Column, keep_unmatched: bool = True) -> Column:
@@ -65,13 +62,13 @@ def canonical_category(raw: Column, keep_unmatched: bool = True) -> Column:
     Otherwise it stays as trimmed text (or null when ``keep_unmatched`` is
     false).  Blank text is null.
 
-    Only unmatched text that still holds combining marks goes through Python
-    (for NFC); every other row stays in generated JVM code.
+    Only unmatched text that still holds combining marks is composed to NFC;
+    every other row skips that call.
     """
     lookup = F.create_map(*[x for name in CANONICAL_CATEGORIES for x in (F.lit(fold_text(name)), F.lit(name))])
     trimmed = strip_ws(raw)
     canon = F.try_element_at(lookup, fold(trimmed))
     if not keep_unmatched:
         return canon
-    needs_nfc = F.when(canon.isNull() & trimmed.rlike(r"\p{M}"), trimmed)
-    return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(F.coalesce(canon, nfc(needs_nfc), trimmed))
+    composed = F.when(canon.isNull() & trimmed.rlike(r"\p{M}"), nfc(trimmed))
+    return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(F.coalesce(canon, composed, trimmed))

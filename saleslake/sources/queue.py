@@ -61,7 +61,7 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def json_text(v: Column, field: str) -> Column:
-    """A top-level payload field as text (numbers in their JSON spelling); null if absent or null."""
+    """A top-level field of a parsed (variant) payload as text; null if absent or null."""
     return F.try_variant_get(v, f"$.{field}", "string")
 
 
@@ -71,27 +71,28 @@ def json_string(v: Column, field: str) -> Column:
     return F.when(is_string, json_text(v, field))
 
 
-def _is_json_integer(v: Column, field: str) -> Column:
+def _is_json_integer(field: str) -> Column:
+    """Whether the payload's field is a JSON integer (not a string); parses the payload again,
+    so it is only used in branches that few rows reach."""
+    v = F.try_parse_json(F.col("carga"))
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")).isin(*_INTEGER_TYPES)
 
 
-def json_int(v: Column, field: str, dtype: str = "bigint") -> Column:
-    """An integer field given as a JSON integer or a digit string; null otherwise."""
-    s = json_text(v, field)
+def text_int(s: Column, field: str, dtype: str = "bigint") -> Column:
+    """An integer field given as a JSON integer or a digit string (``s`` is its text); null otherwise."""
     return F.when(s.rlike(r"^\d+$"), s.try_cast(dtype)).when(
-        s.rlike(r"^-\d+$") & _is_json_integer(v, field), s.try_cast(dtype)
+        s.rlike(r"^-\d+$") & _is_json_integer(field), s.try_cast(dtype)
     )
 
 
-def json_sale_time(v: Column, field: str = "data_venda") -> Column:
-    """Sale time: ISO-8601 with Z or an offset, 'YYYY-MM-DD HH:MM:SS' as UTC, or epoch ms."""
-    s = json_text(v, field)
+def text_sale_time(s: Column, field: str = "data_venda") -> Column:
+    """Sale time from its text: ISO-8601 with Z or an offset, 'YYYY-MM-DD HH:MM:SS' as UTC, or epoch ms."""
     millis = s.try_cast("bigint")
     return (
         F.when(s.rlike(_ISO_ZONED), s.try_cast("timestamp"))
         .when(s.rlike(_PLAIN_UTC), F.concat(s, F.lit("Z")).try_cast("timestamp"))
         .when(
-            s.rlike(_INTEGER) & _is_json_integer(v, field) & millis.between(_MIN_MILLIS, _MAX_MILLIS),
+            s.rlike(_INTEGER) & millis.between(_MIN_MILLIS, _MAX_MILLIS) & _is_json_integer(field),
             F.timestamp_millis(millis),
         )
     )
@@ -109,34 +110,42 @@ def parse_messages(msgs: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
 
     ``motivo`` is null for a valid payload, else the first failing check of
     ``REASONS``.  ``extras`` names further payload fields returned when they
-    hold a JSON string (for example ``canal`` or ``cupom``).  Rows are neither dropped nor
-    deduplicated here.
+    hold a JSON string (for example ``canal`` or ``cupom``).  Rows are neither
+    dropped nor deduplicated here.
+
+    The seven fields are pulled out as text in one streaming pass over the
+    JSON (``json_tuple``); ``try_parse_json`` only decides whether the payload
+    is a well-formed object.  Checks that need a field's JSON type run only
+    for the few rows whose text is ambiguous.
     """
-    v = F.col("_payload")
-    parsed = msgs.withColumn("_payload", F.try_parse_json(F.col("carga")))
-    evento = json_int(v, "evento_id")
-    valor = parse_amount(json_text(v, "valor_total"))
-    venda = json_sale_time(v)
-    is_object = v.isNotNull() & F.col("carga").rlike(r"^\s*\{")
-    columns = [
-        evento.alias("evento_id"),
-        json_int(v, "cliente_id").alias("cliente_id"),
-        json_int(v, "produto_id").alias("produto_id"),
-        canonical_category(json_text(v, "categoria")).alias("categoria"),
-        json_int(v, "quantidade", "int").alias("quantidade"),
-        valor.cast(MONEY).alias("valor_total"),
-        venda.alias("data_venda"),
-    ]
-    columns += [json_string(v, name).alias(name) for name in extras]
+    extras = list(extras)
+    raw = {name: F.col(f"_t_{name}") for name in EVENT_COLUMNS}
+    texted = msgs.select(
+        *msgs.columns,
+        F.json_tuple(F.col("carga"), *EVENT_COLUMNS).alias(*[f"_t_{n}" for n in EVENT_COLUMNS]),
+    )
+    is_object = F.try_parse_json(F.col("carga")).isNotNull() & F.col("carga").rlike(r"^\s*\{")
+    typed = texted.select(
+        *msgs.columns,
+        text_int(raw["evento_id"], "evento_id").alias("evento_id"),
+        text_int(raw["cliente_id"], "cliente_id").alias("cliente_id"),
+        text_int(raw["produto_id"], "produto_id").alias("produto_id"),
+        canonical_category(raw["categoria"]).alias("categoria"),
+        text_int(raw["quantidade"], "quantidade", "int").alias("quantidade"),
+        parse_amount(raw["valor_total"]).cast(MONEY).alias("valor_total"),
+        text_sale_time(raw["data_venda"]).alias("data_venda"),
+        *[json_string(F.try_parse_json(F.col("carga")), name).alias(name) for name in extras],
+        is_object.alias("_object"),
+    )
+    # A second projection, so each parsed field is computed once and only read here.
     motivo = (
         F.when(F.col("carga").isNull(), F.lit("nulo"))
-        .when(~is_object, F.lit("json_invalido"))
-        .when(evento.isNull(), F.lit("evento_id"))
-        .when(valor.isNull(), F.lit("valor_total"))
-        .when(venda.isNull(), F.lit("data_venda"))
+        .when(~F.col("_object"), F.lit("json_invalido"))
+        .when(F.col("evento_id").isNull(), F.lit("evento_id"))
+        .when(F.col("valor_total").isNull(), F.lit("valor_total"))
+        .when(F.col("data_venda").isNull(), F.lit("data_venda"))
     )
-    keep = [c for c in msgs.columns]
-    return parsed.select(*keep, *columns, motivo.alias("motivo"))
+    return typed.withColumn("motivo", motivo).drop("_object")
 
 
 def valid_messages(msgs: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
