@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import local_hour, utc_date
@@ -45,34 +45,36 @@ def standardized_rfm(events: DataFrame) -> DataFrame:
     return scaled.select("cliente_id", "recencia", "frequencia", "monetario", *FEATURES)
 
 
-def _nearest(points: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Assign each point to its nearest centroid (k rows, broadcast)."""
-    c = centroids.select(F.col("grupo").alias("_g"), *[F.col(f).alias(f"_c{i}") for i, f in enumerate(FEATURES)])
-    dist = sum((F.col(f) - F.col(f"_c{i}")) ** 2 for i, f in enumerate(FEATURES))
-    scored = points.crossJoin(F.broadcast(c)).withColumn("_d", dist)
-    best = scored.groupBy("cliente_id").agg(F.min(F.struct("_d", "_g")).alias("_b"))
-    return points.join(best, "cliente_id").withColumn("grupo", F.col("_b._g").cast("int")).drop("_b")
+def _nearest(points: DataFrame, centroids: list[list[float]]) -> DataFrame:
+    """Assign each point to its nearest centroid; the k centroids are literals in the expression."""
+    dists = [
+        sum((F.col(f) - F.lit(float(c[i]))) ** 2 for i, f in enumerate(FEATURES)) for c in centroids
+    ]
+    arr = F.array(*dists)
+    return points.withColumn("grupo", (F.array_position(arr, F.array_min(arr)) - 1).cast("int"))
 
 
 def kmeans_segments(events: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) -> DataFrame:
     """k-means on standardized recency, log frequency and log spend of identified customers.
 
-    Spark ML fits the model; then Lloyd rounds in DataFrame form (centroids as
-    members' means, nearest-centroid reassignment) run until no customer
-    changes group, so the result is a fixed point: each customer's own
-    centroid, the mean of its members, is the nearest one.
+    Spark ML fits the model; then Lloyd rounds (centroids as members' means,
+    nearest-centroid reassignment, a map-only pass with the k centroids as
+    literals) run until no customer changes group, so the result is a fixed
+    point: each customer's own centroid, the mean of its members, is the
+    nearest one.
     """
     points = standardized_rfm(events).checkpoint()
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features", predictionCol="grupo").fit(assembled)
     labelled = model.transform(assembled).drop("features").withColumn("grupo", F.col("grupo").cast("int")).checkpoint()
     for _ in range(max_rounds):
-        centroids = labelled.groupBy("grupo").agg(*[F.avg(f).alias(f) for f in FEATURES])
-        moved = _nearest(labelled.drop("grupo"), centroids)
-        changed = moved.join(labelled.select("cliente_id", F.col("grupo").alias("_old")), "cliente_id").where(
-            F.col("grupo") != F.col("_old")
-        )
-        if changed.limit(1).count() == 0:
+        # k rows of means: the only data that reaches the driver.
+        means = {r["grupo"]: [r[f] for f in FEATURES] for r in labelled.groupBy("grupo").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()}
+        centroids = [means[g] for g in sorted(means)]
+        labels = sorted(means)
+        moved = _nearest(labelled.withColumnRenamed("grupo", "_old"), centroids)
+        moved = moved.withColumn("grupo", F.element_at(F.array(*[F.lit(g) for g in labels]), F.col("grupo") + 1))
+        if moved.where(F.col("grupo") != F.col("_old")).limit(1).count() == 0:
             break
         labelled = moved.drop("_old").checkpoint()
     return labelled.select("cliente_id", F.col("recencia").cast("int"), "frequencia", "monetario", "grupo")
@@ -192,12 +194,12 @@ def anomaly_scores(events: DataFrame, products: DataFrame, offset_minutes: int =
         F.stddev_pop(qty.cast("double")).alias("_qs"),
     )
     per_hour = base.groupBy("cliente_id", "_h").agg(F.count(F.lit(1)).alias("_nh"))
-    per_customer = base.groupBy("cliente_id").agg(F.count(F.lit(1)).alias("_nc"))
+    # Customer totals from the (customer, hour) counts: at most 24 rows per customer.
+    hour_share = per_hour.withColumn("_nc", F.sum("_nh").over(Window.partitionBy("cliente_id")))
     prices = products.select("produto_id", F.col("preco_lista").cast("double").alias("_lista"))
     scored = (
         base.join(per_product, "produto_id", "left")
-        .join(per_hour, ["cliente_id", "_h"], "left")
-        .join(per_customer, "cliente_id", "left")
+        .join(hour_share, ["cliente_id", "_h"], "left")
         .join(prices, "produto_id", "left")
     )
     iqr = (F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)

@@ -77,17 +77,17 @@ def heavy_hitter_products(events: DataFrame, limite: float = 0.01) -> DataFrame:
     """Products holding at least ``limite`` of a month's sales events.
 
     Counts per (month, product) are exact and aggregated partially in each
-    task; the month totals come from the same aggregate with a window over
-    products of one month.
+    task; month totals are summed from those counts.
     """
     counts = (
         events.where(F.col("produto_id").isNotNull())
         .groupBy(month_start(utc_date("data_venda")).alias("mes"), "produto_id")
         .agg(F.count(F.lit(1)).alias("eventos_aprox"))
     )
-    month_total = F.sum("eventos_aprox").over(Window.partitionBy("mes"))
+    # One row per month: a size bounded by the calendar, safe to broadcast.
+    months = counts.groupBy("mes").agg(F.sum("eventos_aprox").alias("_month"))
     return (
-        counts.withColumn("_month", month_total)
+        counts.join(F.broadcast(months), "mes")
         .where(F.col("eventos_aprox") >= F.lit(limite) * F.col("_month"))
         .select("mes", "produto_id", "eventos_aprox")
     )

@@ -32,30 +32,21 @@ def write_partitioned(
     path: str,
     mode: str = "append",
     max_rows_per_file: int | None = None,
-    spread: int = 1,
 ) -> None:
     """Write a DataFrame that has a ``dt`` column under ``dt=`` directories.
 
     ``mode='append'`` adds files; ``mode='overwrite'`` replaces only the days
     present in ``df`` (dynamic partition overwrite), leaving other days alone.
-    ``max_rows_per_file`` caps rows per file.  Rows are clustered by ``dt``
-    (and ``spread`` hash buckets within a day, for large days) so each task
-    writes few directories.
+    ``max_rows_per_file`` caps rows per file.  A ``rebalance`` hint clusters
+    rows by ``dt`` so each task writes few directories, while adaptive
+    execution splits a large day over several tasks and merges small ones.
     """
-    spark = df.sparkSession
-    keys = [F.col("dt")] if spread <= 1 else [F.col("dt"), F.pmod(F.xxhash64(*df.columns), F.lit(spread))]
-    clustered = df.repartition(*keys) if spread > 1 else df.repartition("dt")
-    writer = clustered.write.mode(mode).partitionBy("dt")
+    writer = df.hint("rebalance", "dt").write.mode(mode).partitionBy("dt")
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer.parquet(path)
 
 
 def read_lake(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
