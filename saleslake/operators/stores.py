@@ -70,22 +70,30 @@ def customer_360(customers: DataFrame, online: DataFrame, store: DataFrame) -> D
     for the favourite) before joining the customer table.
     """
     both = tagged(online, "fila").unionByName(tagged(store, "loja")).where(F.col("cliente_id").isNotNull())
-    per_customer = both.groupBy("cliente_id").agg(
-        F.count(F.when(F.col("fonte") == "fila", 1)).alias("compras_fila"),
-        F.sum(F.when(F.col("fonte") == "fila", F.col("valor_total"))).alias("_gf"),
-        F.count(F.when(F.col("fonte") == "loja", 1)).alias("compras_loja"),
-        F.sum(F.when(F.col("fonte") == "loja", F.col("valor_total"))).alias("_gl"),
-        F.min("data_venda").alias("primeira_compra"),
-        F.max("data_venda").alias("ultima_compra"),
+    online_sale = F.col("fonte") == "fila"
+    # One pass over the sales: totals per (customer, category); both outputs below derive from it.
+    per_pair = both.groupBy("cliente_id", "categoria").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(online_sale, 1)).alias("_nf"),
+        F.sum(F.when(online_sale, F.col("valor_total"))).alias("_gf"),
+        F.count(F.when(~online_sale, 1)).alias("_nl"),
+        F.sum(F.when(~online_sale, F.col("valor_total"))).alias("_gl"),
+        F.min("data_venda").alias("_first"),
+        F.max("data_venda").alias("_last"),
     )
-    per_category = (
-        both.where(F.col("categoria").isNotNull())
-        .groupBy("cliente_id", "categoria")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    per_customer = per_pair.groupBy("cliente_id").agg(
+        F.sum("_nf").alias("compras_fila"),
+        F.sum("_gf").alias("_gf"),
+        F.sum("_nl").alias("compras_loja"),
+        F.sum("_gl").alias("_gl"),
+        F.min("_first").alias("primeira_compra"),
+        F.max("_last").alias("ultima_compra"),
     )
     # Most sales first, then the smallest name: the minimum of (-count, name).
-    favourite = per_category.groupBy("cliente_id").agg(
-        F.min(F.struct((-F.col("_n")).alias("k"), F.col("categoria").alias("c")))["c"].alias("categoria_favorita")
+    favourite = (
+        per_pair.where(F.col("categoria").isNotNull())
+        .groupBy("cliente_id")
+        .agg(F.min(F.struct((-F.col("_n")).alias("k"), F.col("categoria").alias("c")))["c"].alias("categoria_favorita"))
     )
     zero = F.lit(0).cast("bigint")
     money_zero = F.lit(0).cast(MONEY)
@@ -96,9 +104,9 @@ def customer_360(customers: DataFrame, online: DataFrame, store: DataFrame) -> D
         .select(
             "cliente_id",
             "nome",
-            F.coalesce("compras_fila", zero).alias("compras_fila"),
+            F.coalesce(F.col("compras_fila").cast("bigint"), zero).alias("compras_fila"),
             F.coalesce(F.col("_gf").cast(MONEY), money_zero).alias("gasto_fila"),
-            F.coalesce("compras_loja", zero).alias("compras_loja"),
+            F.coalesce(F.col("compras_loja").cast("bigint"), zero).alias("compras_loja"),
             F.coalesce(F.col("_gl").cast(MONEY), money_zero).alias("gasto_loja"),
             "primeira_compra",
             "ultima_compra",
