@@ -23,6 +23,11 @@ def parse_amount(s: Column) -> Column:
     )
 
 
+def is_digits(s: Column) -> Column:
+    """Whether a string is one or more ASCII digits (character test, no regular expression)."""
+    return (F.length(s) > 0) & (F.length(F.translate(s, "0123456789", "")) == 0)
+
+
 def parse_digits(s: Column, dtype: str = "bigint") -> Column:
     """Integer from a string of digits (null for anything else or on overflow)."""
-    return F.when(s.rlike(DIGITS), s.try_cast(dtype))
+    return F.when(is_digits(s), s.try_cast(dtype))

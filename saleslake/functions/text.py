@@ -34,9 +34,14 @@ def fold_text(s: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+# Unicode combining diacritical marks, U+0300 to U+036F.
+COMBINING_MARKS = "".join(chr(c) for c in range(0x0300, 0x0370))
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_ws(c: Column) -> Column:
@@ -46,7 +51,7 @@ def collapse_ws(c: Column) -> Column:
 
 def fold(c: Column) -> Column:
     """Accent-free lower-case form: drops combining marks and folds accented letters."""
-    return F.lower(F.translate(F.regexp_replace(c, r"\p{M}+", ""), _ACCENTED, _BARE))
+    return F.lower(F.translate(c, _ACCENTED + COMBINING_MARKS, _BARE))
 
 
 def nfc(c: Column) -> Column:

@@ -119,7 +119,7 @@ def revenue_forecast(
 
 def propensity_features(events: DataFrame, customers: DataFrame, cutoff: str) -> DataFrame:
     """Behaviour before ``cutoff`` per identified customer, with the label: bought again from ``cutoff`` on."""
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = F.lit(f"{cutoff}T00:00:00Z").cast("timestamp")  # midnight UTC, whatever the session zone
     known = identified(events)
     before = known.where(F.col("data_venda") < cut)
     feats = before.groupBy("cliente_id").agg(

@@ -20,6 +20,19 @@ def _events(spark: SparkSession, root: str, extras=()) -> DataFrame:
     return queue.sales_events(load(spark, root, "mensagens_venda"), extras)
 
 
+def partition_date_key(spark: SparkSession, root: str, base: str = "s3://datalake/filas") -> DataFrame:
+    """Each event's UTC sale date as YYYY-MM-DD and the lake folder it lands in under ``base``."""
+    from pyspark.sql import functions as F
+
+    from saleslake.functions.calendar import partition_prefix, utc_date
+
+    return _events(spark, root).select(
+        "evento_id",
+        F.date_format(utc_date("data_venda"), "yyyy-MM-dd").alias("dia"),
+        partition_prefix("data_venda", base).alias("prefixo"),
+    )
+
+
 def queue_event_parse(spark: SparkSession, root: str) -> DataFrame:
     """The queue's sales events: seven typed columns, one row per evento_id."""
     return _events(spark, root)
@@ -199,6 +212,11 @@ def stratified_revenue_sample(spark: SparkSession, root: str, fraction: float =
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 
+PARTITION_DATE_KEY_SQL = SALES_EVENTS_SQL + """
+SELECT evento_id, strftime(data_venda, '%Y-%m-%d') AS dia, 's3://datalake/filas/dt=' || strftime(data_venda, '%Y-%m-%d') || '/' AS prefixo
+FROM sales
+"""
+
 _DT = "CAST(data_venda AS DATE)"
 _MONEY_SUM = "CAST(sum(valor_total) AS DECIMAL(18,2))"
 

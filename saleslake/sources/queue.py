@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslake.functions.numbers import MONEY, parse_amount, parse_digits
+from saleslake.functions.numbers import MONEY, is_digits, parse_amount
 from saleslake.functions.text import CANONICAL_CATEGORIES, fold_text, canonical_category
 
 ANONYMOUS_BUYER = 1000000000
@@ -80,7 +80,7 @@ def _is_json_integer(field: str) -> Column:
 
 def text_int(s: Column, field: str, dtype: str = "bigint") -> Column:
     """An integer field given as a JSON integer or a digit string (``s`` is its text); null otherwise."""
-    return F.when(s.rlike(r"^\d+$"), s.try_cast(dtype)).when(
+    return F.when(is_digits(s), s.try_cast(dtype)).when(
         s.rlike(r"^-\d+$") & _is_json_integer(field), s.try_cast(dtype)
     )
 
