@@ -11,7 +11,6 @@ MONEY = "decimal(18,2)"
 BR_DECIMAL = r"^[+-]?(\d{1,3}(\.\d{3})+|\d+),\d+$"
 # "61.55", "-3", "1e3": plain numeric text.
 PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-DIGITS = r"^\d+$"
 
 
 def parse_amount(s: Column) -> Column:

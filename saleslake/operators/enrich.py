@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from saleslake.functions.calendar import month_start, utc_date
 from saleslake.functions.numbers import MONEY
 from saleslake.functions.text import strip_ws
+from saleslake.sources.queue import EVENT_COLUMNS
 
-SEVEN = ("evento_id", "cliente_id", "produto_id", "categoria", "quantidade", "valor_total", "data_venda")
 
 
 def integrate(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def integrate(sales: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     return (
         sales.join(cust, "cliente_id", "left")
         .join(prod, "produto_id", "left")
-        .select(*SEVEN, "segmento", "uf", "nome_produto", "preco_lista")
+        .select(*EVENT_COLUMNS, "segmento", "uf", "nome_produto", "preco_lista")
     )
 
 
