@@ -28,10 +28,9 @@ def run_store_export_etl(lines: DataFrame, customers: DataFrame, products: DataF
 
 
 def store_export_etl(spark: SparkSession, root: str) -> DataFrame:
-    """Daily store sales per segment and category, written as a dated table; run twice to show a rerun changes nothing."""
+    """Daily store sales per segment and category, written as a table partitioned by dt; read back."""
     target, quarantine = run_folder(spark, "resumo_lojas"), run_folder(spark, "quarentena_lojas")
     args = (load(spark, root, "exportacao_vendas"), load(spark, root, "consumidores"), load(spark, root, "produtos"))
-    run_store_export_etl(*args, target, quarantine)
     return run_store_export_etl(*args, target, quarantine).select(
         "dt", "segmento", "categoria", "qtd_eventos", "faturamento", "qtd_itens", "produtos_sem_cadastro"
     )

@@ -109,3 +109,22 @@ def test_compaction_keeps_rows_and_reduces_files(spark, odd, scratch):
     assert all(1 == r.arquivos_depois <= r.arquivos_antes for r in result)
     after = spark.table(name).groupBy("dt").count().collect()
     assert sorted(before) == sorted(after)
+
+
+def test_store_etl_rerun_replaces_only_its_days(spark, odd, scratch):
+    from saleslake.plans.etl import run_store_export_etl
+
+    lines = spark.read.parquet(f"{odd}/exportacao_vendas.parquet")
+    customers = spark.read.parquet(f"{odd}/consumidores.parquet")
+    products = spark.read.parquet(f"{odd}/produtos.parquet")
+    target, quarantine = f"{scratch}/resumo", f"{scratch}/quarentena"
+    first = sorted(map(str, run_store_export_etl(lines, customers, products, target, quarantine).collect()))
+    again = sorted(map(str, run_store_export_etl(lines, customers, products, target, quarantine).collect()))
+    assert first == again
+    files_before = {(r.dt, r.caminho) for r in lake.list_files(spark, target).collect()}
+    one_file = lines.where(F.col("arquivo").contains("vendas_2024-02-01"))
+    covered = {r.dt for r in run_store_export_etl(one_file, customers, products, f"{scratch}/so_um", f"{scratch}/q2").select("dt").distinct().collect()}
+    run_store_export_etl(one_file, customers, products, target, quarantine)
+    files_after = {(r.dt, r.caminho) for r in lake.list_files(spark, target).collect()}
+    assert {f for f in files_before if f[0] not in covered} == {f for f in files_after if f[0] not in covered}
+    assert spark.read.parquet(quarantine).where(F.col("motivo").isNull()).count() == 0
