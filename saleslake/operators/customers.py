@@ -15,6 +15,7 @@ from saleslake.functions.calendar import utc_date, week_start
 from saleslake.functions.numbers import MONEY
 from saleslake.functions.text import collapse_ws, strip_ws
 from saleslake.operators.daily import revenue, with_day
+from saleslake.operators.enrich import left_lookup
 from saleslake.operators.ranking import global_position, quantile_group
 from saleslake.sources.queue import ANONYMOUS_BUYER
 
@@ -176,8 +177,7 @@ def rfm_segments(events: DataFrame) -> DataFrame:
 def customer_profile_clean(customers: DataFrame) -> DataFrame:
     """Standardised names, e-mails and state codes, with a flag for shared e-mails.
 
-    The shared-e-mail flag counts customers per cleaned address with a window;
-    rows without an e-mail get a unique key so they never pile up in one task.
+    The shared-e-mail flag counts customers per cleaned address.
     """
     email = F.lower(strip_ws(F.col("email")))
     cleaned = customers.select(
@@ -187,6 +187,14 @@ def customer_profile_clean(customers: DataFrame) -> DataFrame:
         F.upper(strip_ws(F.col("uf"))).alias("uf"),
         "segmento",
     )
-    key = F.coalesce(F.col("email"), F.concat(F.lit("\u0000"), F.col("cliente_id").cast("string")))
-    holders = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return cleaned.withColumn("email_compartilhado", F.when(F.col("email").isNotNull(), holders > 1))
+    # Customers per address by aggregation (partial per task), joined back: an
+    # address shared by a huge number of customers never sits in one task.
+    holders = cleaned.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_holders"))
+    return left_lookup(cleaned, holders, "email").select(
+        "cliente_id",
+        "nome",
+        "email",
+        "uf",
+        "segmento",
+        F.when(F.col("email").isNotNull(), F.col("_holders") > 1).alias("email_compartilhado"),
+    )

@@ -21,6 +21,20 @@ from saleslake.sources.queue import EVENT_COLUMNS
 
 
 
+def left_lookup(fact: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key``, with rows whose key is null kept apart.
+
+    Null keys match nothing, but a shuffle would still send all of them to one
+    task; here they skip the join and get null lookup columns.
+    """
+    extra = [f for f in lookup.schema.fields if f.name != key]
+    matched = fact.where(F.col(key).isNotNull()).join(lookup, key, "left")
+    unmatched = fact.where(F.col(key).isNull()).select(
+        *fact.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    )
+    return matched.unionByName(unmatched)
+
+
 def integrate(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales with segmento and uf of the customer and nome_produto, preco_lista of the product.
 
@@ -29,10 +43,9 @@ def integrate(sales: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     """
     cust = customers.select("cliente_id", "segmento", "uf")
     prod = products.select("produto_id", F.col("nome").alias("nome_produto"), "preco_lista")
-    return (
-        sales.join(cust, "cliente_id", "left")
-        .join(prod, "produto_id", "left")
-        .select(*EVENT_COLUMNS, "segmento", "uf", "nome_produto", "preco_lista")
+    with_customer = left_lookup(sales, cust, "cliente_id")
+    return left_lookup(with_customer, prod, "produto_id").select(
+        *EVENT_COLUMNS, "segmento", "uf", "nome_produto", "preco_lista"
     )
 
 

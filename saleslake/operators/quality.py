@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import utc_date
@@ -59,12 +59,16 @@ def duplicate_message_report(msgs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("linhas"), F.countDistinct("deslocamento").alias("deslocamentos")
     )
     valid = queue.valid_messages(msgs).select("deslocamento", "evento_id", "publicado_em")
-    w = Window.partitionBy("evento_id").orderBy("deslocamento")
-    first_pub = F.first("publicado_em").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    retries = valid.select(
+    # First offset of each event by aggregation (partial per task), so an event
+    # retried a huge number of times never sits in one task; the join back is
+    # split by adaptive execution if one event is hot.
+    first = valid.groupBy("evento_id").agg(
+        F.min("deslocamento").alias("_first_off"), F.min_by("publicado_em", "deslocamento").alias("_first_pub")
+    )
+    retries = valid.join(first, "evento_id").select(
         day.alias("dia"),
-        (F.row_number().over(w) > 1).alias("_retry"),
-        ((F.unix_micros("publicado_em") - F.unix_micros(first_pub)) / F.lit(float(_MICROS))).alias("_gap"),
+        (F.col("deslocamento") > F.col("_first_off")).alias("_retry"),
+        ((F.unix_micros("publicado_em") - F.unix_micros("_first_pub")) / F.lit(float(_MICROS))).alias("_gap"),
     )
     per_day = retries.groupBy("dia").agg(
         F.count(F.lit(1)).alias("validas"),

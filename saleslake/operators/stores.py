@@ -6,7 +6,7 @@ Sales from the queue carry ``fonte = 'fila'`` and clean store sales
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import utc_date
@@ -34,8 +34,7 @@ def export_file_audit(lines: DataFrame) -> DataFrame:
     """Per export file: loads, header check, data, corrupt, rejected and repeated lines.
 
     Lines are the distinct (linha, texto) pairs of a file; a file loaded twice
-    counts its lines once.  Repeats are found with a window per (file, text),
-    which is bounded by the size of one file.
+    counts its lines once.
     """
     loads = lines.groupBy("arquivo").agg(
         F.count(F.when(F.col("linha") == 1, 1)).alias("cargas"),
@@ -43,23 +42,28 @@ def export_file_audit(lines: DataFrame) -> DataFrame:
     )
     distinct_lines = lines.select("arquivo", "linha", "texto").distinct()
     typed = exports.typed_lines(exports.split_lines(distinct_lines, keep=("arquivo", "linha", "texto")))
-    first_line = F.min("linha").over(Window.partitionBy("arquivo", "texto"))
-    flagged = typed.withColumn("_repeat", F.col("linha") > first_line)
-    per_file = flagged.groupBy("arquivo").agg(
-        F.count(F.lit(1)).alias("dados"),
-        F.count(F.when(F.col("registro_corrompido").isNotNull(), 1)).alias("corrompidas"),
-        F.count(F.when(F.col("motivo").isNotNull() & F.col("registro_corrompido").isNull(), 1)).alias("rejeitadas"),
-        F.count(F.when(F.col("_repeat"), 1)).alias("repetidas"),
+    # Lines with equal text in one file: all but the first are repeats.  An
+    # aggregate per (file, text) counts them without ordering the lines.
+    per_text = typed.groupBy("arquivo", "texto").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("registro_corrompido").isNotNull(), 1)).alias("_corrupt"),
+        F.count(F.when(F.col("motivo").isNotNull() & F.col("registro_corrompido").isNull(), 1)).alias("_rejected"),
+    )
+    per_file = per_text.groupBy("arquivo").agg(
+        F.sum("_n").alias("dados"),
+        F.sum("_corrupt").alias("corrompidas"),
+        F.sum("_rejected").alias("rejeitadas"),
+        F.sum(F.col("_n") - 1).alias("repetidas"),
     )
     zero = F.lit(0).cast("bigint")
     return loads.join(per_file, "arquivo", "left").select(
         "arquivo",
         "cargas",
         "cabecalho_ok",
-        F.coalesce("dados", zero).alias("dados"),
-        F.coalesce("corrompidas", zero).alias("corrompidas"),
-        F.coalesce("rejeitadas", zero).alias("rejeitadas"),
-        F.coalesce("repetidas", zero).alias("repetidas"),
+        F.coalesce(F.col("dados").cast("bigint"), zero).alias("dados"),
+        F.coalesce(F.col("corrompidas").cast("bigint"), zero).alias("corrompidas"),
+        F.coalesce(F.col("rejeitadas").cast("bigint"), zero).alias("rejeitadas"),
+        F.coalesce(F.col("repetidas").cast("bigint"), zero).alias("repetidas"),
     )
 
 
