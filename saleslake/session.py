@@ -30,6 +30,10 @@ def local_session(cores: int | str = "*", app: str = "saleslake") -> SparkSessio
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.driver.memory", os.environ.get("SALESLAKE_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
