@@ -9,6 +9,7 @@ query's checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.sources.queue import MESSAGE_SCHEMA
 
@@ -31,3 +32,29 @@ def queue_stream(spark: SparkSession, root: str, max_files: int | None = None) -
 def export_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Store export lines (``exportacao_vendas``) as a stream."""
     return table_stream(spark, root, "exportacao_vendas", EXPORT_SCHEMA, max_files)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Map records of Spark's Kafka source to the queue's message columns.
+
+    ``offset`` becomes ``deslocamento``, ``partition`` ``particao``, the key
+    and value (bytes) ``chave`` and ``carga`` as UTF-8 text, ``timestamp``
+    ``publicado_em`` and the record headers ``cabecalhos``.  Works on a batch
+    or a streaming DataFrame read with ``format("kafka")`` (``includeHeaders``
+    set to true).
+    """
+    headers = (
+        F.transform(
+            F.col("headers"), lambda h: F.struct(h["key"].alias("chave"), h["value"].cast("string").alias("valor"))
+        )
+        if "headers" in records.columns
+        else F.lit(None).cast("array<struct<chave: string, valor: string>>")
+    )
+    return records.select(
+        F.col("offset").cast("bigint").alias("deslocamento"),
+        F.col("partition").cast("int").alias("particao"),
+        F.col("key").cast("string").alias("chave"),
+        F.col("value").cast("string").alias("carga"),
+        F.col("timestamp").cast("timestamp").alias("publicado_em"),
+        headers.alias("cabecalhos"),
+    )

@@ -135,3 +135,30 @@ def test_quarantine_and_valid_offsets_partition_all_offsets(spark, odd):
     assert bad.join(good, "deslocamento").count() == 0
     assert bad.count() + good.count() == msgs.select("deslocamento").distinct().count()
     assert msgs.where(F.col("carga").isNull()).count() > 0
+
+
+def test_kafka_records_map_to_messages(spark):
+    from saleslake.streaming.sources import from_kafka_records
+
+    # A record shaped like Spark's Kafka source output (made up for the test).
+    records = spark.createDataFrame(
+        [
+            (
+                b"1000000001",
+                b'{"evento_id": 5, "valor_total": 1, "data_venda": "2024-01-01T00:00:00Z"}',
+                "vendas",
+                3,
+                77,
+                T0,
+                0,
+                [("versao_esquema", b"2")],
+            )
+        ],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int, headers array<struct<key: string, value: binary>>",
+    )
+    msgs = from_kafka_records(records)
+    assert msgs.schema.simpleString() == spark.createDataFrame([], queue.MESSAGE_SCHEMA).schema.simpleString()
+    row = queue.sales_events(msgs).first()
+    assert row.evento_id == 5
+    assert msgs.select(queue.schema_version("cabecalhos")).first()[0] == "2"
