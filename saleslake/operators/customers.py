@@ -146,10 +146,11 @@ def customer_rfm_base(events: DataFrame) -> DataFrame:
     per_customer = known.groupBy("cliente_id").agg(
         F.max("dt").alias("_last"), F.count(F.lit(1)).alias("frequencia"), revenue().alias("monetario")
     )
-    latest = known.agg(F.max("dt").alias("_latest"))
-    return per_customer.crossJoin(F.broadcast(latest)).select(
+    # One date reaches the driver and returns as a literal.
+    latest = known.agg(F.max("dt")).first()[0]
+    return per_customer.select(
         "cliente_id",
-        F.datediff("_latest", "_last").cast("int").alias("recencia"),
+        F.datediff(F.lit(latest), "_last").cast("int").alias("recencia"),
         "frequencia",
         "monetario",
     )

@@ -34,14 +34,16 @@ def standardized_rfm(events: DataFrame) -> DataFrame:
         F.log1p(F.col("frequencia").cast("double")).alias("_f"),
         F.log1p(F.col("monetario").cast("double")).alias("_m"),
     )
+    # Six numbers (mean and sd of each feature) reach the driver and return as literals.
     stats = base.agg(
         *[F.avg(c).alias(f"{c}_mu") for c in ("_r", "_f", "_m")],
         *[F.stddev_pop(c).alias(f"{c}_sd") for c in ("_r", "_f", "_m")],
-    )
-    scaled = base.crossJoin(F.broadcast(stats))
+    ).first()
+    scaled = base
     for src, out in zip(("_r", "_f", "_m"), FEATURES):
-        sd = F.col(f"{src}_sd")
-        scaled = scaled.withColumn(out, F.when(sd > 0, (F.col(src) - F.col(f"{src}_mu")) / sd).otherwise(F.lit(0.0)))
+        mu, sd = stats[f"{src}_mu"], stats[f"{src}_sd"]
+        value = (F.col(src) - F.lit(mu)) / F.lit(sd) if sd else F.lit(0.0)
+        scaled = scaled.withColumn(out, value.cast("double"))
     return scaled.select("cliente_id", "recencia", "frequencia", "monetario", *FEATURES)
 
 
@@ -84,11 +86,11 @@ def daily_actuals(events: DataFrame, first_day: str, last_day: str) -> DataFrame
     """Exact daily revenue per non-null category for every day in [first_day, last_day], 0 when none."""
     known = events.where(F.col("categoria").isNotNull()).withColumn("dt", utc_date("data_venda"))
     sums = known.groupBy("categoria", "dt").agg(F.sum("valor_total").cast("double").alias("real"))
-    cats = known.select("categoria").distinct()
-    days = events.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("dt")
+    # Every (category, day) of the period: each category row expands to the calendar.
+    grid = known.select("categoria").distinct().select(
+        "categoria", F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("dt")
     )
-    return cats.crossJoin(days).join(sums, ["categoria", "dt"], "left").withColumn("real", F.coalesce("real", F.lit(0.0)))
+    return grid.join(sums, ["categoria", "dt"], "left").withColumn("real", F.coalesce("real", F.lit(0.0)))
 
 
 def revenue_forecast(
@@ -108,11 +110,10 @@ def revenue_forecast(
     recent = train.where(F.col("dt") > F.date_sub(F.lit(train_end).cast("date"), 7 * weeks))
     level = recent.groupBy("categoria").agg(F.median("real").alias("previsto"))
     start = (_dt.date.fromisoformat(train_end) + _dt.timedelta(days=1)).isoformat()
-    days = events.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(horizon_end).cast("date"))).alias("dt")
+    horizon = train.select("categoria").distinct().select(
+        "categoria", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(horizon_end).cast("date"))).alias("dt")
     )
-    cats = train.select("categoria").distinct()
-    return cats.crossJoin(days).join(level, "categoria", "left").select(
+    return horizon.join(level, "categoria", "left").select(
         "categoria", "dt", F.greatest(F.coalesce("previsto", F.lit(0.0)), F.lit(0.0)).alias("previsto")
     )
 
