@@ -17,6 +17,7 @@ from saleslake.functions.text import collapse_ws, strip_ws
 from saleslake.operators.daily import revenue, with_day
 from saleslake.operators.enrich import left_lookup
 from saleslake.operators.ranking import global_position, quantile_group
+from saleslake.session import shared_root
 from saleslake.sources.queue import ANONYMOUS_BUYER
 
 
@@ -158,6 +159,7 @@ def customer_rfm_base(events: DataFrame) -> DataFrame:
 
 def rfm_segments(events: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 by quintiles of the customers."""
+    shared_root(events.sparkSession)
     base = customer_rfm_base(events).checkpoint()
     n = base.count()
     total = F.lit(n)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import local_hour, utc_date
 from saleslake.operators.customers import customer_rfm_base, identified
+from saleslake.session import shared_root
 
 FEATURES = ["f_recencia", "f_frequencia", "f_monetario"]
 
@@ -65,6 +66,7 @@ def kmeans_segments(events: DataFrame, k: int = 4, seed: int = 7, max_rounds: in
     point: each customer's own centroid, the mean of its members, is the
     nearest one.
     """
+    shared_root(events.sparkSession)
     points = standardized_rfm(events).checkpoint()
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features", predictionCol="grupo").fit(assembled)

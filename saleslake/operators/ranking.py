@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslake.session import shared_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -22,6 +24,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "_pos") -> D
     and numbered rows are checkpointed to the shared checkpoint folder, so the
     numbering is computed once and survives a lost executor.
     """
+    shared_root(df.sparkSession)
     numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright("_mid", _ROW_BITS)
     sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
