@@ -162,3 +162,15 @@ def test_kafka_records_map_to_messages(spark):
     row = queue.sales_events(msgs).first()
     assert row.evento_id == 5
     assert msgs.select(queue.schema_version("cabecalhos")).first()[0] == "2"
+
+
+def test_empty_input_gives_empty_results(spark):
+    from saleslake.operators import customers, daily, windows
+
+    empty = spark.createDataFrame([], queue.MESSAGE_SCHEMA)
+    events = queue.sales_events(empty)
+    assert events.count() == 0
+    assert windows.sales_window_agg(events).count() == 0
+    assert daily.daily_category_sales(events).count() == 0
+    assert customers.customer_sessions(events).count() == 0
+    assert queue.quarantine(empty).count() == 0

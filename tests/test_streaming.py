@@ -94,3 +94,16 @@ def test_running_totals_and_bad_message_quarantine(spark, odd, scratch):
     for q in jobs.start_bad_message_quarantine(src, f"{scratch}/q", f"{scratch}/ev", f"{scratch}/c2"):
         q.awaitTermination()
     assert_same(spark.read.parquet(f"{scratch}/q").drop("dt"), odd, queue.MALFORMED_MESSAGE_QUARANTINE_SQL)
+
+
+def test_stream_windows_equal_batch_windows_once_closed(spark, odd, scratch):
+    from saleslake.plans import sales
+
+    src = spark.readStream.schema(queue.MESSAGE_SCHEMA).option("pathGlobFilter", "mensagens_venda.parquet").parquet(odd)
+    jobs.start_category_windows(src, f"{scratch}/w", f"{scratch}/c").awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/w").drop("dt")
+    last = queue.valid_messages(spark.read.parquet(f"{odd}/mensagens_venda.parquet")).agg(F.max("data_venda")).first()[0]
+    closed = sales.sales_window_agg(spark, odd).where(
+        F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 30 SECONDS")
+    )
+    assert streamed.exceptAll(closed).count() == 0 and closed.exceptAll(streamed).count() == 0
