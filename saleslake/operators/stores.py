@@ -166,3 +166,25 @@ def daily_segment_summary(clean: DataFrame, customers: DataFrame, products: Data
             F.sum(F.when(~F.col("_produto_conhecido"), F.col("_n")).otherwise(0)).cast("bigint").alias("produtos_sem_cadastro"),
         )
     )
+
+
+def store_late_rows(clean: DataFrame, offset_minutes: int = -180) -> DataFrame:
+    """Per store and local sale day: sales first exported in a later day's file, and how many days late.
+
+    A store's file ``vendas_<day>.csv`` should hold that day's sales; a sale
+    whose first source file is dated after its local sale date reached the
+    export late.
+    """
+    file_day = F.to_date(F.regexp_extract(F.col("arquivo"), r"vendas_(\d{4}-\d{2}-\d{2})\.csv", 1), "yyyy-MM-dd")
+    sale_day = utc_date("data_venda", offset_minutes)
+    lag = F.datediff(F.col("_file_day"), F.col("dia"))
+    return (
+        clean.select(exports.store_of(F.col("arquivo")).alias("loja"), sale_day.alias("dia"), file_day.alias("_file_day"))
+        .withColumn("_lag", lag)
+        .groupBy("loja", "dia")
+        .agg(
+            F.count(F.lit(1)).alias("vendas"),
+            F.count(F.when(F.col("_lag") > 0, 1)).alias("atrasadas"),
+            F.max(F.when(F.col("_lag") > 0, F.col("_lag"))).alias("atraso_max_dias"),
+        )
+    )
