@@ -201,3 +201,27 @@ def customer_profile_clean(customers: DataFrame) -> DataFrame:
         "segmento",
         F.when(F.col("email").isNotNull(), F.col("_holders") > 1).alias("email_compartilhado"),
     )
+
+
+def churn_candidates(events: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Identified customers with two or more purchases whose silence exceeds ``factor`` times their mean gap.
+
+    The mean gap between purchases is (last - first) / (purchases - 1), so it
+    needs no ordering of a customer's purchases: three aggregates per
+    customer.  Silence is measured up to the latest sale of all customers.
+    """
+    known = identified(events)
+    latest = known.agg(F.max("data_venda")).first()[0]  # one instant reaches the driver
+    per_customer = known.groupBy("cliente_id").agg(
+        F.count(F.lit(1)).alias("compras"),
+        F.min("data_venda").alias("primeira_compra"),
+        F.max("data_venda").alias("ultima_compra"),
+    )
+    day = F.lit(86400.0)
+    gap = (F.unix_micros("ultima_compra") - F.unix_micros("primeira_compra")) / F.lit(1e6) / (F.col("compras") - 1) / day
+    silence = (F.unix_micros(F.lit(latest)) - F.unix_micros("ultima_compra")) / F.lit(1e6) / day
+    return (
+        per_customer.where(F.col("compras") >= 2)
+        .select("cliente_id", "compras", "ultima_compra", gap.alias("intervalo_medio_dias"), silence.alias("dias_sem_compra"))
+        .where((F.col("intervalo_medio_dias") > 0) & (F.col("dias_sem_compra") > F.lit(factor) * F.col("intervalo_medio_dias")))
+    )

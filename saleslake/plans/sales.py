@@ -123,6 +123,11 @@ def customer_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) ->
     return customers.customer_sessions(_events(spark, root), gap_minutes)
 
 
+def customer_churn_report(spark: SparkSession, root: str) -> DataFrame:
+    """Identified customers silent for more than three times their mean gap between purchases."""
+    return customers.churn_candidates(_events(spark, root))
+
+
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per identified customer."""
     shared_root(spark)
@@ -358,6 +363,16 @@ RFM_SEGMENTS_SQL = SALES_EVENTS_SQL + f"""
 SELECT cliente_id, recencia, frequencia, monetario, r, f, m, CAST(r AS VARCHAR) || CAST(f AS VARCHAR) || CAST(m AS VARCHAR) AS rfm FROM s
 """
 
+CUSTOMER_CHURN_REPORT_SQL = SALES_EVENTS_SQL + f"""
+, k AS (SELECT * FROM sales WHERE cliente_id IS NOT NULL AND cliente_id <> {queue.ANONYMOUS_BUYER})
+, c AS (SELECT cliente_id, count(*) AS compras, min(data_venda) AS primeira, max(data_venda) AS ultima_compra FROM k GROUP BY 1)
+, g AS (SELECT cliente_id, compras, ultima_compra,
+               (epoch_us(ultima_compra) - epoch_us(primeira)) / 1e6 / (compras - 1) / 86400.0 AS intervalo_medio_dias,
+               (epoch_us((SELECT max(data_venda) FROM k)) - epoch_us(ultima_compra)) / 1e6 / 86400.0 AS dias_sem_compra
+        FROM c WHERE compras >= 2)
+SELECT * FROM g WHERE intervalo_medio_dias > 0 AND dias_sem_compra > 3 * intervalo_medio_dias
+"""
+
 CUSTOMER_PROFILE_CLEAN_SQL = """
 , c AS (SELECT cliente_id, regexp_replace(regexp_replace(nome, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS nome,
                lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email,
