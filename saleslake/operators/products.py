@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslake.functions.calendar import month_start, utc_date
+from saleslake.functions.calendar import month_start, utc_date, week_start
 from saleslake.functions.numbers import MONEY
 from saleslake.functions.text import canonical_category, collapse_ws
 from saleslake.operators.daily import revenue
@@ -103,3 +103,36 @@ def product_catalog_clean(products: DataFrame) -> DataFrame:
         "ativo",
         F.col("preco_lista").isNull().alias("sem_preco"),
     )
+
+
+def category_price_index(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and week (Monday start): paid unit price against the products' list prices.
+
+    Sales with a positive quantity count.  ``preco_medio_pago`` is revenue
+    over units; ``indice_preco`` compares, over sales of products with a list
+    price, what was paid with what the list prices say (1.0 = at list price).
+    Sales are reduced to one row per (category, week, product) before the
+    product join.
+    """
+    per_product = (
+        events.where(F.col("quantidade") > 0)
+        .groupBy("categoria", week_start(utc_date("data_venda")).alias("semana"), "produto_id")
+        .agg(F.sum("valor_total").alias("_rev"), F.sum("quantidade").alias("_units"))
+    )
+    prices = products.where(F.col("preco_lista") > 0).select("produto_id", "preco_lista")
+    priced = per_product.join(prices, "produto_id", "left")
+    listed = F.col("preco_lista").isNotNull()
+    grouped = priced.groupBy("categoria", "semana").agg(
+        F.sum("_units").cast("bigint").alias("itens"),
+        F.sum("_rev").cast(MONEY).alias("faturamento"),
+        F.sum(F.when(listed, F.col("_rev"))).alias("_rev_listed"),
+        F.sum(F.when(listed, F.col("_units") * F.col("preco_lista"))).alias("_list_value"),
+    )
+    return grouped.select(
+        "categoria",
+        "semana",
+        "itens",
+        "faturamento",
+        (F.col("faturamento").cast("double") / F.col("itens")).alias("preco_medio_pago"),
+        (F.col("_rev_listed").cast("double") / F.col("_list_value").cast("double")).alias("indice_preco"),
+    )

@@ -154,6 +154,11 @@ def price_deviation_report(spark: SparkSession, root: str, limite: float = 0.5)
     return products.price_deviation_report(_events(spark, root), load(spark, root, "produtos"), limite)
 
 
+def category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly paid unit price per category against the products' list prices."""
+    return products.category_price_index(_events(spark, root), load(spark, root, "produtos"))
+
+
 def heavy_hitter_products(spark: SparkSession, root: str, limite: float = 0.01) -> DataFrame:
     """Products holding a large share of a month's sales events."""
     return products.heavy_hitter_products(_events(spark, root), limite)
@@ -406,6 +411,17 @@ WHERE s.quantidade > 0 AND p.preco_lista > 0
   AND abs(s.valor_total - s.quantidade * p.preco_lista) > 0.5 * (s.quantidade * p.preco_lista)
 """
 
+CATEGORY_PRICE_INDEX_SQL = SALES_EVENTS_SQL + f"""
+, s AS (SELECT categoria, CAST(date_trunc('week', {_DT}) AS DATE) AS semana, valor_total, quantidade, p.preco_lista
+        FROM sales LEFT JOIN (SELECT produto_id, preco_lista FROM produtos WHERE preco_lista > 0) p USING (produto_id)
+        WHERE quantidade > 0)
+SELECT categoria, semana, CAST(sum(quantidade) AS BIGINT) AS itens, CAST(sum(valor_total) AS DECIMAL(18,2)) AS faturamento,
+       CAST(sum(valor_total) AS DOUBLE) / sum(quantidade) AS preco_medio_pago,
+       CAST(sum(valor_total) FILTER (WHERE preco_lista IS NOT NULL) AS DOUBLE)
+         / CAST(sum(quantidade * preco_lista) FILTER (WHERE preco_lista IS NOT NULL) AS DOUBLE) AS indice_preco
+FROM s GROUP BY 1, 2
+"""
+
 HEAVY_HITTER_PRODUCTS_SQL = SALES_EVENTS_SQL + f"""
 , c AS (SELECT CAST(date_trunc('month', {_DT}) AS DATE) AS mes, produto_id, count(*) AS eventos_aprox
         FROM sales WHERE produto_id IS NOT NULL GROUP BY 1, 2)
