@@ -50,9 +50,11 @@ def test_late_events_and_restarts(spark, scratch):
     for step, (secs, want) in enumerate(zip(steps, expected)):
         write_step(spark, src, step, secs, offset)
         offset += len(secs)
-        jobs.start_category_windows(stream(spark, src), out, chk).awaitTermination()
+        query = jobs.start_category_windows(stream(spark, src), out, chk)
+        query.awaitTermination()
         jobs.start_late_quarantine(stream(spark, src), late, late_chk).awaitTermination()
         assert sink_counts(spark, out) == want
+        assert jobs.late_rows_dropped(query) == (1 if step == 1 else 0)
     # a restart without new input adds nothing
     jobs.start_category_windows(stream(spark, src), out, chk).awaitTermination()
     assert sink_counts(spark, out) == expected[-1]
