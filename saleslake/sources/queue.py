@@ -8,8 +8,10 @@ names in any case, padding or Unicode form.  This module turns that into the
 seven typed sales-event columns and says, for every message that cannot be
 used, which check it failed.
 
-Payloads are parsed once per row into Spark's ``VARIANT`` type; every field is
-then read from the binary variant, so the JSON text is not scanned again.
+The seven fields come out of one streaming pass over each payload
+(``json_tuple``); ``try_parse_json`` decides whether the payload is a
+well-formed object, and a field's JSON type (number or string) is looked up
+only for the rare rows whose text alone cannot tell.
 """
 
 from __future__ import annotations
@@ -72,8 +74,10 @@ def json_string(v: Column, field: str) -> Column:
 
 
 def _is_json_integer(field: str) -> Column:
-    """Whether the payload's field is a JSON integer (not a string); parses the payload again,
-    so it is only used in branches that few rows reach."""
+    """Whether the payload's field is a JSON integer rather than a string.
+
+    It parses the payload again, so it only appears in branches few rows reach.
+    """
     v = F.try_parse_json(F.col("carga"))
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant")).isin(*_INTEGER_TYPES)
 
