@@ -15,22 +15,33 @@ def null_profile(events: DataFrame) -> DataFrame:
     """Per UTC day and event column: rows, nulls and exact distinct non-null values.
 
     The seven columns are unpivoted into (column, value) pairs so one distinct
-    aggregation serves them all.  Values are compared by an exact text form;
-    times use microseconds since the epoch, which do not depend on the time zone.
+    aggregation serves them all; values are compared by an exact text form,
+    and times by microseconds since the epoch, which do not depend on the time
+    zone.  ``events`` holds one row per ``evento_id`` (as the parsed queue
+    does), so that column's distinct count is its non-null count: its values
+    are left out of the distinct aggregation and add nothing to the shuffle.
     """
     as_text = {c: F.col(c).cast("string") for c in queue.EVENT_COLUMNS}
     as_text["data_venda"] = F.unix_micros("data_venda").cast("string")
-    stacked = events.select(
-        utc_date("data_venda").alias("dt"),
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("coluna"), v.alias("valor")) for c, v in as_text.items()])
-        ).alias("p"),
-    ).select("dt", "p.coluna", "p.valor")
-    return stacked.groupBy("dt", "coluna").agg(
+    pairs = [
+        F.struct(
+            F.lit(c).alias("coluna"),
+            (F.lit(None).cast("string") if c == "evento_id" else v).alias("valor"),
+            F.col(c).isNull().alias("nulo"),
+        )
+        for c, v in as_text.items()
+    ]
+    stacked = events.select(utc_date("data_venda").alias("dt"), F.explode(F.array(*pairs)).alias("p")).select(
+        "dt", "p.coluna", "p.valor", "p.nulo"
+    )
+    grouped = stacked.groupBy("dt", "coluna").agg(
         F.count(F.lit(1)).alias("linhas"),
-        F.count(F.when(F.col("valor").isNull(), 1)).alias("nulos"),
-        F.countDistinct("valor").alias("distintos"),
+        F.count(F.when(F.col("nulo"), 1)).alias("nulos"),
+        F.count(F.when(~F.col("nulo"), 1)).alias("_presentes"),
+        F.countDistinct("valor").alias("_distintos"),
     )
+    distinct = F.when(F.col("coluna") == "evento_id", F.col("_presentes")).otherwise(F.col("_distintos"))
+    return grouped.select("dt", "coluna", "linhas", "nulos", distinct.alias("distintos"))
 
 
 def late_arrival_report(msgs: DataFrame) -> DataFrame:
