@@ -17,7 +17,7 @@ from saleslake.functions.text import collapse_ws, strip_ws
 from saleslake.operators.daily import revenue, with_day
 from saleslake.operators.enrich import left_lookup
 from saleslake.operators.ranking import global_position, quantile_group
-from saleslake.session import shared_root
+from saleslake.session import materialize
 from saleslake.sources.queue import ANONYMOUS_BUYER
 
 
@@ -142,13 +142,20 @@ def customer_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def customer_rfm_base(events: DataFrame) -> DataFrame:
-    """Per identified customer: recencia (days), frequencia (events), monetario (spend)."""
+    """Per identified customer: recencia (days), frequencia (events), monetario (spend).
+
+    Recency counts days to the latest purchase date of all identified
+    customers.  The per-customer totals are written once (one row per
+    customer) and the latest date is read from them, so the events are read
+    a single time.
+    """
     known = identified(events).withColumn("dt", utc_date("data_venda"))
-    per_customer = known.groupBy("cliente_id").agg(
-        F.max("dt").alias("_last"), F.count(F.lit(1)).alias("frequencia"), revenue().alias("monetario")
+    per_customer = materialize(
+        known.groupBy("cliente_id").agg(
+            F.max("dt").alias("_last"), F.count(F.lit(1)).alias("frequencia"), revenue().alias("monetario")
+        )
     )
-    # One date reaches the driver and returns as a literal.
-    latest = known.agg(F.max("dt")).first()[0]
+    latest = per_customer.agg(F.max("_last")).first()[0]  # one date reaches the driver
     return per_customer.select(
         "cliente_id",
         F.datediff(F.lit(latest), "_last").cast("int").alias("recencia"),
@@ -159,8 +166,7 @@ def customer_rfm_base(events: DataFrame) -> DataFrame:
 
 def rfm_segments(events: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 by quintiles of the customers."""
-    shared_root(events.sparkSession)
-    base = customer_rfm_base(events).checkpoint()
+    base = customer_rfm_base(events)
     n = base.count()
     total = F.lit(n)
     scored = global_position(base, [F.col("recencia").desc(), F.col("cliente_id").asc()], "_pr")
@@ -208,15 +214,19 @@ def churn_candidates(events: DataFrame, factor: float = 3.0) -> DataFrame:
 
     The mean gap between purchases is (last - first) / (purchases - 1), so it
     needs no ordering of a customer's purchases: three aggregates per
-    customer.  Silence is measured up to the latest sale of all customers.
+    customer.  Silence is measured up to the latest sale of all identified
+    customers, read from the written per-customer totals.
     """
-    known = identified(events)
-    latest = known.agg(F.max("data_venda")).first()[0]  # one instant reaches the driver
-    per_customer = known.groupBy("cliente_id").agg(
-        F.count(F.lit(1)).alias("compras"),
-        F.min("data_venda").alias("primeira_compra"),
-        F.max("data_venda").alias("ultima_compra"),
+    per_customer = materialize(
+        identified(events)
+        .groupBy("cliente_id")
+        .agg(
+            F.count(F.lit(1)).alias("compras"),
+            F.min("data_venda").alias("primeira_compra"),
+            F.max("data_venda").alias("ultima_compra"),
+        )
     )
+    latest = per_customer.agg(F.max("ultima_compra")).first()[0]  # one instant reaches the driver
     day = F.lit(86400.0)
     gap = (F.unix_micros("ultima_compra") - F.unix_micros("primeira_compra")) / F.lit(1e6) / (F.col("compras") - 1) / day
     silence = (F.unix_micros(F.lit(latest)) - F.unix_micros("ultima_compra")) / F.lit(1e6) / day

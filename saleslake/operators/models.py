@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import local_hour, utc_date
 from saleslake.operators.customers import customer_rfm_base, identified
-from saleslake.session import shared_root
+from saleslake.operators.enrich import left_lookup
+from saleslake.session import materialize
 
 FEATURES = ["f_recencia", "f_frequencia", "f_monetario"]
 
@@ -66,8 +67,7 @@ def kmeans_segments(events: DataFrame, k: int = 4, seed: int = 7, max_rounds: in
     point: each customer's own centroid, the mean of its members, is the
     nearest one.
     """
-    shared_root(events.sparkSession)
-    points = standardized_rfm(events).checkpoint()
+    points = materialize(standardized_rfm(events))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features", predictionCol="grupo").fit(assembled)
     labelled = model.transform(assembled).drop("features").withColumn("grupo", F.col("grupo").cast("int")).checkpoint()
@@ -124,26 +124,30 @@ def propensity_features(events: DataFrame, customers: DataFrame, cutoff: str) ->
     """Behaviour before ``cutoff`` per identified customer, with the label: bought again from ``cutoff`` on."""
     cut = F.lit(f"{cutoff}T00:00:00Z").cast("timestamp")  # midnight UTC, whatever the session zone
     known = identified(events)
-    before = known.where(F.col("data_venda") < cut)
-    feats = before.groupBy("cliente_id").agg(
-        (F.unix_seconds(cut) - F.unix_seconds(F.max("data_venda"))).alias("seg_desde_ultima"),
-        (F.unix_seconds(cut) - F.unix_seconds(F.min("data_venda"))).alias("seg_desde_primeira"),
-        F.count(F.lit(1)).alias("compras"),
-        F.countDistinct(utc_date("data_venda")).alias("dias"),
-        F.sum("valor_total").cast("double").alias("gasto"),
-        F.sum(F.when(F.col("data_venda") >= cut - F.expr("INTERVAL 14 DAYS"), 1).otherwise(0)).alias("compras_14d"),
-        F.sum(F.when(F.col("data_venda") >= cut - F.expr("INTERVAL 28 DAYS"), 1).otherwise(0)).alias("compras_28d"),
-    )
-    after = known.where(F.col("data_venda") >= cut).select("cliente_id").distinct().withColumn("label", F.lit(1.0))
+    before = F.col("data_venda") < cut
+
+    def pre(c):
+        return F.when(before, c)
+
+    feats = known.groupBy("cliente_id").agg(
+        (F.unix_seconds(cut) - F.unix_seconds(F.max(pre(F.col("data_venda"))))).alias("seg_desde_ultima"),
+        (F.unix_seconds(cut) - F.unix_seconds(F.min(pre(F.col("data_venda"))))).alias("seg_desde_primeira"),
+        F.count(pre(F.lit(1))).alias("compras"),
+        F.countDistinct(pre(utc_date("data_venda"))).alias("dias"),
+        F.sum(pre(F.col("valor_total"))).cast("double").alias("gasto"),
+        F.count(F.when(before & (F.col("data_venda") >= cut - F.expr("INTERVAL 14 DAYS")), 1)).alias("compras_14d"),
+        F.count(F.when(before & (F.col("data_venda") >= cut - F.expr("INTERVAL 28 DAYS")), 1)).alias("compras_28d"),
+        F.max(F.when(~before, 1.0).otherwise(0.0)).alias("label"),
+    ).where(F.col("compras") > 0)
     profile = customers.select(
         "cliente_id",
         F.coalesce((F.unix_seconds(cut) - F.unix_seconds("criado_em")) / 86400.0, F.lit(0.0)).alias("dias_cadastro"),
         F.col("segmento"),
     )
-    joined = feats.join(after, "cliente_id", "left").join(profile, "cliente_id", "left")
+    joined = left_lookup(feats, profile, "cliente_id")
     return joined.select(
         "cliente_id",
-        F.coalesce("label", F.lit(0.0)).alias("label"),
+        F.col("label"),
         F.log1p(F.col("seg_desde_ultima") / 86400.0).alias("x_recencia"),
         F.log1p(F.col("seg_desde_primeira") / 86400.0).alias("x_antiguidade"),
         F.log1p("compras").alias("x_compras"),
@@ -188,9 +192,9 @@ def anomaly_scores(events: DataFrame, products: DataFrame, offset_minutes: int =
     ``score`` adds the magnitudes; higher is more unusual.
     """
     qty = F.col("quantidade")
-    base = events.withColumn(
+    base = materialize(events.withColumn(
         "_lp", F.when(qty > 0, F.log(F.col("valor_total").cast("double") / qty))
-    ).withColumn("_h", local_hour("data_venda", offset_minutes))
+    ).withColumn("_h", local_hour("data_venda", offset_minutes)))
     per_product = base.groupBy("produto_id").agg(
         F.percentile_approx("_lp", [0.25, 0.5, 0.75], 1000).alias("_q"),
         F.avg(qty.cast("double")).alias("_qm"),

@@ -63,3 +63,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a DataFrame reading it.
+
+    For results used by several later steps: they read the written copy
+    instead of recomputing (and re-parsing) the input, and the lineage is cut,
+    so a lost executor does not send the job back to the raw input.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
