@@ -138,21 +138,19 @@ def coupon_usage_summary(events: DataFrame) -> DataFrame:
 def daily_source_sales(sales_by_source: DataFrame) -> DataFrame:
     """Daily events, revenue and items per source plus a 'total' row per day.
 
-    ``sales_by_source`` holds sales events with a ``fonte`` column.  One
-    aggregation with grouping sets computes both levels in a single shuffle.
+    ``sales_by_source`` holds sales events with a ``fonte`` column (never
+    null).  A rollup computes both levels in one aggregation and one shuffle;
+    its (day, null) rows are the daily totals.
     """
     grouped = (
         with_day(sales_by_source)
-        .groupBy(F.col("dt"), F.col("fonte"))
+        .rollup("dt", "fonte")
         .agg(F.count(F.lit(1)).alias("eventos"), revenue().alias("faturamento"), F.sum("quantidade").alias("_itens"))
+        .where(F.col("dt").isNotNull())
     )
-    totals = grouped.groupBy("dt").agg(
-        F.sum("eventos").alias("eventos"), F.sum("faturamento").cast(MONEY).alias("faturamento"), F.sum("_itens").alias("_itens")
-    )
-    both = grouped.unionByName(totals.withColumn("fonte", F.lit("total")))
-    return both.select(
+    return grouped.select(
         "dt",
-        "fonte",
+        F.coalesce(F.col("fonte"), F.lit("total")).alias("fonte"),
         F.col("eventos").cast("bigint").alias("eventos"),
         F.col("faturamento").cast(MONEY).alias("faturamento"),
         F.coalesce(F.col("_itens"), F.lit(0)).cast("bigint").alias("itens"),

@@ -86,10 +86,13 @@ def kmeans_segments(events: DataFrame, k: int = 4, seed: int = 7, max_rounds: in
 
 def daily_actuals(events: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Exact daily revenue per non-null category for every day in [first_day, last_day], 0 when none."""
-    known = events.where(F.col("categoria").isNotNull()).withColumn("dt", utc_date("data_venda"))
-    sums = known.groupBy("categoria", "dt").agg(F.sum("valor_total").cast("double").alias("real"))
+    sums = (
+        events.where(F.col("categoria").isNotNull())
+        .groupBy("categoria", utc_date("data_venda").alias("dt"))
+        .agg(F.sum("valor_total").cast("double").alias("real"))
+    )
     # Every (category, day) of the period: each category row expands to the calendar.
-    grid = known.select("categoria").distinct().select(
+    grid = sums.select("categoria").distinct().select(
         "categoria", F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("dt")
     )
     return grid.join(sums, ["categoria", "dt"], "left").withColumn("real", F.coalesce("real", F.lit(0.0)))
@@ -112,11 +115,10 @@ def revenue_forecast(
     recent = train.where(F.col("dt") > F.date_sub(F.lit(train_end).cast("date"), 7 * weeks))
     level = recent.groupBy("categoria").agg(F.median("real").alias("previsto"))
     start = (_dt.date.fromisoformat(train_end) + _dt.timedelta(days=1)).isoformat()
-    horizon = train.select("categoria").distinct().select(
-        "categoria", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(horizon_end).cast("date"))).alias("dt")
-    )
-    return horizon.join(level, "categoria", "left").select(
-        "categoria", "dt", F.greatest(F.coalesce("previsto", F.lit(0.0)), F.lit(0.0)).alias("previsto")
+    return level.select(
+        "categoria",
+        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(horizon_end).cast("date"))).alias("dt"),
+        F.greatest(F.coalesce("previsto", F.lit(0.0)), F.lit(0.0)).alias("previsto"),
     )
 
 
@@ -167,7 +169,8 @@ def repeat_buyer_propensity(events: DataFrame, customers: DataFrame, cutoff: str
     A logistic regression on standardized behaviour features is trained on
     customers with an even id and scores those with an odd id.
     """
-    data = propensity_features(events, customers, cutoff)
+    # One row per customer, written once: the scaler, the model and the scoring all read it.
+    data = materialize(propensity_features(events, customers, cutoff))
     cols = [c for c in data.columns if c.startswith("x_")]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(data)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(

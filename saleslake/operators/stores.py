@@ -75,7 +75,7 @@ def customer_360(customers: DataFrame, online: DataFrame, store: DataFrame) -> D
     """
     both = tagged(online, "fila").unionByName(tagged(store, "loja")).where(F.col("cliente_id").isNotNull())
     online_sale = F.col("fonte") == "fila"
-    # One pass over the sales: totals per (customer, category); both outputs below derive from it.
+    # One pass over the sales: totals per (customer, category), then per customer.
     per_pair = both.groupBy("cliente_id", "categoria").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(online_sale, 1)).alias("_nf"),
@@ -85,6 +85,8 @@ def customer_360(customers: DataFrame, online: DataFrame, store: DataFrame) -> D
         F.min("data_venda").alias("_first"),
         F.max("data_venda").alias("_last"),
     )
+    # Most sales first, then the smallest name: the minimum of (-count, name) over named categories.
+    favourite = F.min(F.when(F.col("categoria").isNotNull(), F.struct((-F.col("_n")).alias("k"), F.col("categoria").alias("c"))))
     per_customer = per_pair.groupBy("cliente_id").agg(
         F.sum("_nf").alias("compras_fila"),
         F.sum("_gf").alias("_gf"),
@@ -92,19 +94,13 @@ def customer_360(customers: DataFrame, online: DataFrame, store: DataFrame) -> D
         F.sum("_gl").alias("_gl"),
         F.min("_first").alias("primeira_compra"),
         F.max("_last").alias("ultima_compra"),
-    )
-    # Most sales first, then the smallest name: the minimum of (-count, name).
-    favourite = (
-        per_pair.where(F.col("categoria").isNotNull())
-        .groupBy("cliente_id")
-        .agg(F.min(F.struct((-F.col("_n")).alias("k"), F.col("categoria").alias("c")))["c"].alias("categoria_favorita"))
+        favourite["c"].alias("categoria_favorita"),
     )
     zero = F.lit(0).cast("bigint")
     money_zero = F.lit(0).cast(MONEY)
     return (
         customers.select("cliente_id", "nome")
         .join(per_customer, "cliente_id", "left")
-        .join(favourite, "cliente_id", "left")
         .select(
             "cliente_id",
             "nome",
