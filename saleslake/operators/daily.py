@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import iso_weekday, local_hour, month_start, utc_date
 from saleslake.functions.numbers import MONEY
+from saleslake.session import materialize
 
 STORE_OFFSET_MINUTES = -180  # store and shopper local time: UTC-03:00
 
@@ -86,16 +87,19 @@ def running_daily_revenue(events: DataFrame) -> DataFrame:
 
 def hourly_sales_profile(events: DataFrame, offset_minutes: int = STORE_OFFSET_MINUTES) -> DataFrame:
     """Sales by local weekday (1 = Monday) and hour, with the average per calendar day."""
-    local = events.select(
-        "valor_total",
-        utc_date("data_venda", offset_minutes).alias("dia"),
-        local_hour("data_venda", offset_minutes).alias("hora"),
+    local_day = utc_date("data_venda", offset_minutes)
+    # One row per local date and hour (bounded by the calendar), written once
+    # and read by both aggregations below.
+    per_day_hour = materialize(
+        events.groupBy(local_day.alias("dia"), local_hour("data_venda", offset_minutes).alias("hora")).agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("valor_total").alias("_rev")
+        )
     ).withColumn("dia_semana", iso_weekday("dia"))
-    by_hour = local.groupBy("dia_semana", "hora").agg(
-        F.count(F.lit(1)).alias("qtd_eventos"), revenue().alias("faturamento")
+    by_hour = per_day_hour.groupBy("dia_semana", "hora").agg(
+        F.sum("_n").alias("qtd_eventos"), F.sum("_rev").cast(MONEY).alias("faturamento")
     )
     # At most seven rows: how many distinct local dates fall on each weekday.
-    days = local.select("dia_semana", "dia").distinct().groupBy("dia_semana").agg(F.count(F.lit(1)).alias("_dias"))
+    days = per_day_hour.groupBy("dia_semana").agg(F.countDistinct("dia").alias("_dias"))
     return by_hour.join(F.broadcast(days), "dia_semana").select(
         "dia_semana",
         "hora",

@@ -86,7 +86,8 @@ def kmeans_segments(events: DataFrame, k: int = 4, seed: int = 7, max_rounds: in
 
 def daily_actuals(events: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Exact daily revenue per non-null category for every day in [first_day, last_day], 0 when none."""
-    sums = (
+    # One row per category and day, written once and read twice below.
+    sums = materialize(
         events.where(F.col("categoria").isNotNull())
         .groupBy("categoria", utc_date("data_venda").alias("dt"))
         .agg(F.sum("valor_total").cast("double").alias("real"))

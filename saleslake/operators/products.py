@@ -9,6 +9,7 @@ from saleslake.functions.calendar import month_start, utc_date, week_start
 from saleslake.functions.numbers import MONEY
 from saleslake.functions.text import canonical_category, collapse_ws
 from saleslake.operators.daily import revenue
+from saleslake.session import materialize
 
 
 def top_products_per_category(events: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
@@ -79,7 +80,8 @@ def heavy_hitter_products(events: DataFrame, limite: float = 0.01) -> DataFrame:
     Counts per (month, product) are exact and aggregated partially in each
     task; month totals are summed from those counts.
     """
-    counts = (
+    # Written once (months x products rows): both the month totals and the filter read it.
+    counts = materialize(
         events.where(F.col("produto_id").isNotNull())
         .groupBy(month_start(utc_date("data_venda")).alias("mes"), "produto_id")
         .agg(F.count(F.lit(1)).alias("eventos_aprox"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import utc_date
+from saleslake.session import materialize
 from saleslake.sources import queue
 
 _MICROS = 1_000_000
@@ -69,7 +70,9 @@ def duplicate_message_report(msgs: DataFrame) -> DataFrame:
     raw = msgs.groupBy(day.alias("dia")).agg(
         F.count(F.lit(1)).alias("linhas"), F.countDistinct("deslocamento").alias("deslocamentos")
     )
-    valid = queue.valid_messages(msgs).select("deslocamento", "evento_id", "publicado_em")
+    # Three narrow columns of the valid offsets, written once: both the first
+    # offset per event and the join back read them instead of parsing again.
+    valid = materialize(queue.valid_messages(msgs).select("deslocamento", "evento_id", "publicado_em"))
     # First offset of each event by aggregation (partial per task), so an event
     # retried a huge number of times never sits in one task; the join back is
     # split by adaptive execution if one event is hot.
