@@ -45,13 +45,17 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate data.
 
     Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
-    already set on the SparkContext).  Only when neither is set, as in local
-    tests, a fresh folder is created and registered as the checkpoint folder.
+    already set on the SparkContext).  Only when neither is set and Spark runs
+    in local mode, as in tests, a fresh folder is created and registered; on a
+    cluster a missing setting is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="saleslake-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
