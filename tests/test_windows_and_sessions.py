@@ -85,3 +85,20 @@ def test_sessions_match_brute_force_with_a_hot_customer(spark):
         for r in customers.customer_sessions(events(spark, rows)).collect()
     )
     assert got == brute_sessions(rows, dt.timedelta(minutes=30))
+
+
+def test_spike_alerts_flag_only_the_burst(spark):
+    from saleslake.streaming.jobs import spike_alerts
+
+    schema = "categoria string, window_start timestamp, window_end timestamp, qtd_eventos long, faturamento double"
+    rows = []
+    for m in range(60):
+        start = T0 + dt.timedelta(minutes=m)
+        quiet = (1, 20.0) if m % 3 == 0 else (0, 0.0)
+        burst = (40, 4000.0) if m == 45 else quiet
+        if burst[0]:
+            rows.append(("A", start, start + dt.timedelta(minutes=1), burst[0], burst[1]))
+        rows.append(("B", start, start + dt.timedelta(minutes=1), 6, 600.0))  # steady and busy: never a spike
+    minutes = spark.createDataFrame(rows, schema)
+    alerts = spike_alerts(minutes.where(F.col("window_start") >= F.lit(T0 + dt.timedelta(minutes=30))), minutes).collect()
+    assert [(r.categoria, r.window_start.replace(tzinfo=dt.timezone.utc)) for r in alerts] == [("A", T0 + dt.timedelta(minutes=45))]
