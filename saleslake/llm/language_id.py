@@ -162,19 +162,21 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     return build_filters({lang: grams[langs == lang] for lang in sorted(sizes, key=lambda name: (-sizes[name], name))})
 
 
-def predict_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """``docs`` with lang_pred and score; only the text is looked at."""
+def predict_languages(docs: DataFrame, filters: LanguageFilters, keep_text: bool = False) -> DataFrame:
+    """``docs`` with lang_pred and score; only the text is looked at, and dropped unless ``keep_text``."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
+    kept = [field for field in docs.schema if keep_text or field.name != "text"]
+    names = [field.name for field in kept]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = shared.value.predict(batch.column("text").to_pylist())
-            names = [*(name for name in batch.schema.names if name != "text"), "lang_pred", "score"]
-            columns = [batch.column(name) for name in names[:-2]]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(langs, pa.string()), pa.array(scores)], names=names)
+            columns = [*(batch.column(name) for name in names), pa.array(langs, pa.string()), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "_lang_pred", "_score"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(predict, f"{kept}, lang_pred string, score double")
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
+    out = docs.mapInArrow(predict, f"{columns}, _lang_pred string, _score double")
+    return out.withColumns({"lang_pred": F.col("_lang_pred"), "score": F.col("_score")}).drop("_lang_pred", "_score")
 
 
 def held_out() -> Column:

@@ -164,7 +164,11 @@ def pack_documents(df: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKEN
     ).mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
+def default_rank_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 def documents_packed(spark: SparkSession, root: str) -> DataFrame:
     """All documents as sequences of at most 2048 ids of the vocabulary in TOKENIZER_DIR."""
-    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), rank_file)
+    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), default_rank_file())

@@ -45,8 +45,7 @@ def text_inputs(texts: pa.Array) -> Iterator[np.ndarray]:
         row = np.repeat(np.arange(rows), n_words)
         bucket = (words.hashes % np.uint64(BUCKETS)).astype(np.int64)
         counts = np.bincount(row * BUCKETS + bucket, minlength=rows * BUCKETS).reshape(rows, BUCKETS)
-        ends = _row_ends(texts, words, rows)
-        size = np.diff(ends)
+        size = np.diff(words.offsets)
         kinds = np.bincount(np.repeat(np.arange(rows), size) * (len(KINDS) + 1) + _kind[words.data], minlength=rows * (len(KINDS) + 1))
         out = np.empty((rows, INPUTS), np.float32)
         out[:, :BUCKETS] = np.log1p(counts)
@@ -59,11 +58,6 @@ def text_inputs(texts: pa.Array) -> Iterator[np.ndarray]:
         yield out
 
 
-def _row_ends(texts: pa.Array, words, rows: int) -> np.ndarray:
-    sizes = [len(value.as_buffer()) if value.is_valid else 0 for value in texts.slice(words.row, rows)]
-    return np.cumsum([0, *sizes])
-
-
 class FactorisationMachine(NamedTuple):
     bias: float
     weights: np.ndarray
@@ -148,19 +142,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
     return fit(matrix, table["quality"].to_numpy().astype(np.float32))
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """``docs`` without the text, with score: how likely the quality label is 1."""
+def score_quality(docs: DataFrame, model: FactorisationMachine, keep_text: bool = False) -> DataFrame:
+    """``docs`` with score, how likely the quality label is 1; the text is dropped unless ``keep_text``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = [field for field in docs.schema if keep_text or field.name != "text"]
+    names = [field.name for field in kept]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [shared.value.score(part) for part in text_inputs(batch.column("text"))]
-            names = [name for name in batch.schema.names if name != "text"]
             columns = [*(batch.column(name) for name in names), pa.array(np.concatenate([*scores, np.zeros(0)]).astype(float))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, "score"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "_score"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(score, f"{kept}, score double")
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
+    return docs.mapInArrow(score, f"{columns}, _score double").withColumn("score", F.col("_score")).drop("_score")
 
 
 def held_out() -> Column:

@@ -38,6 +38,7 @@ class Words(NamedTuple):
     ends: np.ndarray
     hashes: np.ndarray  # uint64
     first: np.ndarray  # first[i]:first[i + 1] are the words of row i
+    offsets: np.ndarray  # data[offsets[i]:offsets[i + 1]] are the bytes of row i
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -96,7 +97,7 @@ def split_words(texts: pa.Array, kept: np.ndarray = NOT_SPACE, lower: bool = Fal
             hashes = mix(sums * down[starts])
         else:
             hashes = np.zeros(0, np.uint64)
-        yield Words(row, data, starts, ends, hashes, np.searchsorted(starts, offsets))
+        yield Words(row, data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
