@@ -9,9 +9,10 @@ similarity, which removes most pairs; the rest is decided on the full sets.
 
 Documents with equal sets form one class, represented by its smallest id, so
 copies are never compared.  In each list every class is first compared with the
-list's hub (the class that shares most lists with others).  Only classes that
-are then still apart are compared with each other, so a group of near copies
-costs a comparison for each member, not for each pair.
+list's hub (the class that shares most lists with others), which joins most
+groups at the cost of a comparison for each member.  Lists whose members are then
+still apart are compared as a whole, by one matrix product over their full sets,
+so no link is lost and no pair becomes a row.
 
 A null or empty text has an empty set and is linked with nothing.  Rows that
 share an id count as one document's versions and end in one group.  A row
@@ -31,21 +32,27 @@ from saleslake.llm.components import connected_components
 from saleslake.llm.words import split_words, window_hashes
 from saleslake.session import write_shared
 
-SKETCH_SIZE = 48
+SKETCH_SIZE = 64
+#: Members of a list that are compared in one task with as many others at most.
+LIST_BLOCK = 512
+COLUMNS_AT_ONCE = 4096
 
 
-def run_length(percent: int, sketch: int = SKETCH_SIZE) -> int:
-    """Values in a row that two different sets of this similarity share at least.
+def sure_run(percent: int, union: int) -> int:
+    """Values in a row that two sets this similar share at least, of ``union`` values in either.
 
-    Of n values in their union, at most ``wrong`` are in one set only; these cut
-    the others into at most ``wrong + 1`` runs.
+    At most ``wrong`` values are in one set only; they cut the others into at most ``wrong + 1`` runs.
     """
-    lengths = []
-    for n in range(2, sketch + 1):
-        wrong = n * (100 - percent) // 100
-        if wrong:
-            lengths.append(-(-(n - wrong) // (wrong + 1)))
-    return min(lengths, default=sketch)
+    wrong = union * (100 - percent) // 100
+    return -(-(union - wrong) // (wrong + 1))
+
+
+def run_lengths(percent: int) -> tuple[int, int, int]:
+    """(short run, long run, size up to which sets need the short one)."""
+    long = min(max(2, percent // (100 - percent)), 6) if percent < 100 else 6
+    unions = [n for n in range(2, SKETCH_SIZE) if n * (100 - percent) >= 100]
+    small = max((n for n in unions if sure_run(percent, n) < long), default=0)
+    return min((sure_run(percent, n) for n in unions), default=long), long, small
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -97,6 +104,17 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(full, "rep long, shingles array<long>")
 
 
+def _runs(length: int) -> Column:
+    """A hash of every ``length`` consecutive values of the sketch."""
+    starts = F.slice("sketch", F.lit(1), F.greatest(F.size("sketch") - (length - 1), F.lit(0)))
+    return F.transform(starts, lambda value, i: F.xxhash64(value, *(F.get("sketch", i + k) for k in range(1, length))))
+
+
+def _texts_of(docs: DataFrame, reps: DataFrame) -> DataFrame:
+    wanted = reps.select(F.col("rep").alias("doc_id")).distinct()
+    return docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
+
+
 def _similar_sizes(a: Column | str, b: Column | str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
@@ -118,8 +136,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
         .select("a", "b")
     )
     likely = write_shared(likely, "likely-pairs")
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    texts = _texts_of(docs, likely.select(F.col("a").alias("rep")).union(likely.select("b")))
     sets = write_shared(_full_sets(texts, size), "shingle-sets")
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (
@@ -130,6 +147,80 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
     )
 
 
+def _links_across(entries: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between classes that share a list but are still in different groups.
+
+    A list's full sets meet in one task, which returns a link for each member at
+    most.  Lists with the same members count once; long ones are cut into blocks.
+    """
+    apart = entries.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
+    apart = apart.select("run", "rep", F.coalesce("component", "rep").alias("component"))
+    lists = apart.groupBy("run").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.count(F.lit(1)).alias("members"),
+        F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("print"),
+    )
+    lists = lists.where("low < high").groupBy("members", "print").agg(F.min("run").alias("run"))
+    members = write_shared(apart.join(write_shared(lists.select("run", "members"), "open-lists"), "run"), "open-entries")
+    sets = write_shared(_full_sets(_texts_of(docs, members.select("rep")), size), "shingle-sets")
+
+    blocks = F.ceil(F.col("members") / LIST_BLOCK)
+    own = F.pmod(F.xxhash64("rep"), blocks)
+    placed = members.select("run", "rep", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    placed = placed.select("run", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, reps, held = None, [], []
+        for batch in batches:
+            keys = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
+            ends, values = batch.column(4).offsets.to_numpy(), batch.column(4).values.to_numpy()
+            found = []
+            for row, (own_key, rep) in enumerate(zip(keys, batch.column(3).to_pylist())):
+                if own_key != key:
+                    found += linked(reps, held, percent)
+                    key, reps, held = own_key, [], []
+                reps.append(rep)
+                held.append(values[ends[row] : ends[row + 1]].copy())
+            yield _pairs(found)
+        yield _pairs(linked(reps, held, percent))
+
+    keys = ["run", "i", "j"]
+    meeting = placed.join(sets, "rep").select(*keys, "rep", "shingles")
+    return meeting.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long").distinct()
+
+
+def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def linked(reps: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Each member with the smallest id that it reaches over similar sets, itself left out."""
+    if len(reps) < 2:
+        return []
+    sizes = np.array([len(values) for values in sets])
+    shingles, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    narrow = np.cumsum(counts > 1) - 1
+    row, column = np.repeat(np.arange(len(reps)), sizes)[shared], narrow[column[shared]]
+    common = np.zeros((len(reps), len(reps)), np.float32)
+    for start in range(0, int((counts > 1).sum()), COLUMNS_AT_ONCE):
+        here = (column >= start) & (column < start + COLUMNS_AT_ONCE)
+        holds = np.zeros((len(reps), COLUMNS_AT_ONCE if len(reps) > 8 else int(column.max()) + 1 - start), np.float32)
+        holds[row[here], column[here] - start] = 1
+        common += holds @ holds.T
+    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(similar, True)
+    if similar.sum() == len(reps):
+        return []
+    ids = np.array(reps)
+    least, before = ids, None
+    while before is None or (least != before).any():
+        before, least = least, np.where(similar, least, np.iinfo(np.int64).max).min(axis=1)
+    return [(a, b) for a, b in zip(ids.tolist(), least.tolist()) if a != b]
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row of ``docs`` (doc_id, text)."""
     rows = write_shared(_sketches(docs, shingle), "sketches")
@@ -141,10 +232,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     )
     classes = write_shared(classes, "classes")
 
-    run = run_length(percent)
-    runs = F.transform(
-        F.slice("sketch", F.lit(1), F.greatest(F.size("sketch") - (run - 1), F.lit(0))),
-        lambda value, i: F.xxhash64(value, *(F.get("sketch", i + step) for step in range(1, run))),
+    short, long, small = run_lengths(percent)
+    runs = F.concat(
+        F.when(F.col("n_shingles") <= small, _runs(short)).otherwise(F.array().cast("array<bigint>")),
+        F.when(100 * F.col("n_shingles") >= percent * small, _runs(long)).otherwise(F.array().cast("array<bigint>")),
     )
     entries = classes.select("rep", "n_shingles", F.explode(runs).alias("run"))
     shared = entries.groupBy("run").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -159,14 +250,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     links = write_shared(_verified(pairs, classes, docs, shingle, percent), "links")
     groups = connected_components(links)
 
-    apart = entries.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
-    apart = apart.select("run", "rep", "n_shingles", F.coalesce("component", "rep").alias("component"))
-    split = apart.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = write_shared(apart.join(write_shared(split.select("run"), "split-lists"), "run"), "apart")
-    other = apart.toDF("run", "other", "other_shingles", "other_component")
-    rest = apart.join(other, "run").where("rep < other AND component <> other_component")
-    rest = rest.where(_similar_sizes("n_shingles", "other_shingles", percent)).select(F.col("rep").alias("a"), F.col("other").alias("b"))
-    more = write_shared(_verified(rest.distinct().join(pairs, ["a", "b"], "left_anti"), classes, docs, shingle, percent), "links")
+    more = write_shared(_links_across(entries, groups, docs, shingle, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
