@@ -159,7 +159,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, joint: str |
     With ``joint`` the remaining words are joined by it instead.  Other columns stay.
     """
     spark = docs.sparkSession
-    shelves = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Shelves and shards exchange a row for each pair of them that has something in common.
+    shelves = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rows without an id may lie on any shelf.
     key = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))), F.lit(shelves))
     shelved = docs.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("_shelf", key)
