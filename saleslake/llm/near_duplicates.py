@@ -34,7 +34,7 @@ from saleslake.session import write_shared
 
 SKETCH_SIZE = 64
 #: Members of a list that are compared in one task with as many others at most.
-LIST_BLOCK = 512
+LIST_BLOCK = 1024
 COLUMNS_AT_ONCE = 4096
 
 
