@@ -77,3 +77,22 @@ def canonical_category(raw: Column, keep_unmatched: bool = True) -> Column:
         return canon
     composed = F.when(canon.isNull() & trimmed.rlike(r"\p{M}"), nfc(trimmed))
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(F.coalesce(canon, composed, trimmed))
+
+
+def is_json(text: Column | str) -> Column:
+    """True if the whole text is one JSON value; null counts as false.
+
+    The parser stops after the first value, so the text is parsed inside an
+    array, where anything behind the value is an error.  A value followed by
+    ``,`` or ``]`` could still end or extend that array; such texts must also
+    parse as a member of an object.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    inside = lambda before, after: F.try_parse_json(F.concat(F.lit(before), text, F.lit(after))).isNotNull()
+    return inside("[", "]") & (~text.rlike(r"[}\]]\s*[,\]]") | inside('{"v":', "}"))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True if the whole text is one JSON object."""
+    text = F.col(text) if isinstance(text, str) else text
+    return text.rlike(r"^\s*\{") & is_json(text)

@@ -58,7 +58,7 @@ def _nearest(points: DataFrame, centroids: list[list[float]]) -> DataFrame:
     return points.withColumn("grupo", (F.array_position(arr, F.array_min(arr)) - 1).cast("int"))
 
 
-def kmeans_segments(events: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def kmeans_segments(events: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """k-means on standardized recency, log frequency and log spend of identified customers.
 
     Spark ML fits the model; then Lloyd rounds (centroids as members' means,
@@ -81,6 +81,8 @@ def kmeans_segments(events: DataFrame, k: int = 4, seed: int = 7, max_rounds: in
         if moved.where(F.col("grupo") != F.col("_old")).limit(1).count() == 0:
             break
         labelled = moved.drop("_old").checkpoint()
+    else:
+        raise RuntimeError(f"customers still change groups after {max_rounds} rounds; raise max_rounds")
     return labelled.select("cliente_id", F.col("recencia").cast("int"), "frequencia", "monetario", "grupo")
 
 
@@ -104,17 +106,17 @@ def revenue_forecast(
     train_end: str = "2024-03-17",
     horizon_end: str = "2024-03-31",
     history_start: str = "2024-01-01",
-    weeks: int = 6,
 ) -> DataFrame:
-    """Daily revenue forecast per category: the median daily revenue of the last ``weeks`` training weeks.
+    """Daily revenue forecast per category: the weighted median of its daily revenue in training.
 
     Absolute error is smallest at the median, and the median ignores one-off
-    peaks such as flash sales; a recent window follows changes in level.
+    peaks such as flash sales; days weigh more the later they are, which follows
+    changes in level.
     Categories are those seen in training.
     """
     train = daily_actuals(events.where(utc_date("data_venda") <= F.lit(train_end).cast("date")), history_start, train_end)
-    recent = train.where(F.col("dt") > F.date_sub(F.lit(train_end).cast("date"), 7 * weeks))
-    level = recent.groupBy("categoria").agg(F.median("real").alias("previsto"))
+    age = F.date_diff("dt", F.lit(history_start).cast("date")) + 1
+    level = train.groupBy("categoria").agg(F.percentile("real", 0.5, age * age).alias("previsto"))
     start = (_dt.date.fromisoformat(train_end) + _dt.timedelta(days=1)).isoformat()
     return level.select(
         "categoria",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import utc_date
+from saleslake.functions.text import is_json_object
 from saleslake.session import materialize
 from saleslake.sources import queue
 
@@ -105,7 +106,7 @@ def duplicate_message_report(msgs: DataFrame) -> DataFrame:
 
 def schema_version_profile(msgs: DataFrame) -> DataFrame:
     """Messages per publish day, declared schema version and top-level payload key."""
-    is_object = F.try_parse_json(F.col("carga")).isNotNull() & F.col("carga").rlike(r"^\s*\{")
+    is_object = is_json_object("carga")
     return (
         msgs.where(is_object)
         .select(

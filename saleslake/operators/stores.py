@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import utc_date
 from saleslake.functions.numbers import MONEY
-from saleslake.functions.text import canonical_category
+from saleslake.functions.text import canonical_category, is_json_object
 from saleslake.operators.daily import revenue, with_day
 from saleslake.sources import exports
 from saleslake.sources.queue import EVENT_COLUMNS, json_string
@@ -117,7 +117,7 @@ def customer_360(customers: DataFrame, online: DataFrame, store: DataFrame) -> D
 
 def category_name_variants(msgs: DataFrame, lines: DataFrame) -> DataFrame:
     """Every raw category spelling in the queue and the exports, with canonical name and counts."""
-    v = F.try_parse_json(F.col("carga"))
+    v = F.when(is_json_object("carga"), F.try_parse_json("carga"))
     is_object = v.isNotNull() & F.col("carga").rlike(r"^\s*\{")
     queue_raw = (
         msgs.withColumn("_v", v)

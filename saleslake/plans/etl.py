@@ -21,7 +21,7 @@ def run_store_export_etl(lines: DataFrame, customers: DataFrame, products: DataF
     """Run the pipeline on the given inputs; returns the target table read back."""
     spark = lines.sparkSession
     clean, rejected = exports.treat(lines)
-    rejected.select("arquivo", "linha", "carregado_em", "registro_corrompido", "motivo").write.mode("append").parquet(quarantine)
+    exports.write_rejected(rejected, quarantine)
     summary = stores.daily_segment_summary(clean, customers, products)
     lake.write_partitioned(summary, target, mode="overwrite")
     return lake.read_lake(spark, target)

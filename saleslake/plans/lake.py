@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saleslake.operators import lag
+from saleslake.plans.tables import load
 from saleslake.session import run_folder
 from saleslake.sources import lake
 from saleslake.sources.queue import EVENT_COLUMNS, SALES_EVENTS_SQL
@@ -30,6 +32,11 @@ def stream_dedup_ingest(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_lake(spark, land_queue(spark, root, dedup=True)).select(*EVENT_COLUMNS, "dt")
 
 
+def queue_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue partition and hour, how far the event lake is behind the queue, in messages and seconds."""
+    return lag.consumer_lag(load(spark, root, "mensagens_venda"), load(spark, root, "confirmacoes_lago"))
+
+
 # DuckDB statements of the same results.
 QUEUE_TO_LAKE_INGEST_SQL = SALES_EVENTS_SQL + """
 SELECT DISTINCT ON (deslocamento) evento_id, cliente_id, produto_id, categoria, quantidade, valor_total, data_venda,
@@ -66,3 +73,18 @@ SELECT categoria, window_start, window_start + INTERVAL 30 SECOND AS window_end,
 FROM w
 WHERE window_start + INTERVAL 30 SECOND <= (SELECT max(data_venda) FROM valid) - INTERVAL 30 SECOND
 """
+
+QUEUE_CONSUMER_LAG_SQL = """
+WITH m AS (SELECT DISTINCT particao, deslocamento, epoch_us(publicado_em) AS t FROM mensagens_venda),
+c AS (SELECT DISTINCT particao, deslocamento, epoch_us(confirmado_em) AS t FROM confirmacoes_lago),
+fim AS (SELECT max(t) // 3600000000 AS h FROM (SELECT t FROM m UNION ALL SELECT t FROM c)),
+g AS (SELECT particao, unnest(range(min(t) // 3600000000, (SELECT h FROM fim) + 1)) AS h FROM m GROUP BY 1),
+f AS (SELECT g.particao, g.h, max(m.deslocamento) AS fila, arg_max(m.t, m.deslocamento) AS t_fila
+      FROM g JOIN m ON m.particao = g.particao AND m.t < (g.h + 1) * 3600000000 GROUP BY 1, 2),
+l AS (SELECT f.*, (SELECT max(c.deslocamento) FROM c WHERE c.particao = f.particao AND c.t < (f.h + 1) * 3600000000) AS lago FROM f)
+SELECT l.particao, make_timestamp(l.h * 3600000000) AS hora, l.fila AS deslocamento_fila, l.lago AS deslocamento_lago,
+       count(*) FILTER (WHERE l.lago IS NULL OR m.deslocamento > l.lago) AS mensagens_atraso,
+       (l.t_fila - arg_max(m.t, m.deslocamento) FILTER (WHERE m.deslocamento <= l.lago)) / 1e6 AS segundos_atraso
+FROM l JOIN m ON m.particao = l.particao AND m.t < (l.h + 1) * 3600000000
+GROUP BY l.particao, l.h, l.fila, l.lago, l.t_fila
+"""

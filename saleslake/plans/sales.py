@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.operators import approx, customers, daily, enrich, products, quality, windows
 from saleslake.plans.tables import load
-from saleslake.session import shared_root
+from saleslake.session import shared_root, write_shared
 from saleslake.sources import queue
 from saleslake.sources.queue import SALES_EVENTS_SQL, canonical_category_sql
 
@@ -49,8 +49,8 @@ def sliding_category_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malformed_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every message whose payload fails validation, with the reason, one per offset."""
-    return queue.quarantine(load(spark, root, "mensagens_venda"))
+    """Every message whose payload fails validation, with the reason, one per offset; read back from the quarantine written."""
+    return write_shared(queue.quarantine(load(spark, root, "mensagens_venda")), "quarentena_fila")
 
 
 def daily_category_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from saleslake.functions.text import is_json
+
 # Only the fields the reports use; everything else in a document is skipped by the parser.
 DOCUMENT_SCHEMA = T.StructType(
     [
@@ -42,7 +44,7 @@ def flatten_nested(df: DataFrame, json_col: str, schema: T.StructType, array_pat
     the innermost element.  Text that is not valid JSON gives no row; an empty
     or missing array gives no row; a missing field gives null.
     """
-    valid = F.try_parse_json(F.col(json_col)).isNotNull()
+    valid = is_json(json_col)
     level = df.where(valid).select(*keep, F.from_json(F.col(json_col), schema).alias("_doc"))
     current = "_doc"
     for depth, name in enumerate(array_path):

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import MONEY, is_digits, parse_amount
-from saleslake.functions.text import CANONICAL_CATEGORIES, fold_text, canonical_category
+from saleslake.functions.text import CANONICAL_CATEGORIES, canonical_category, fold_text, is_json_object
 
 ANONYMOUS_BUYER = 1000000000
 
@@ -128,7 +128,7 @@ def parse_messages(msgs: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
         *msgs.columns,
         F.json_tuple(F.col("carga"), *EVENT_COLUMNS).alias(*[f"_t_{n}" for n in EVENT_COLUMNS]),
     )
-    is_object = F.try_parse_json(F.col("carga")).isNotNull() & F.col("carga").rlike(r"^\s*\{")
+    is_object = is_json_object("carga")
     typed = texted.select(
         *msgs.columns,
         text_int(raw["evento_id"], "evento_id").alias("evento_id"),

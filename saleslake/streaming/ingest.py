@@ -2,8 +2,10 @@
 
 Both jobs write with the Parquet file sink, which commits each micro-batch in
 the sink's ``_spark_metadata`` log together with the source offsets in the
-checkpoint, so a restart neither loses nor repeats a batch.  Deduplication
-state is bounded by a watermark on the publish time.
+checkpoint, so a restart neither loses nor repeats a batch.  Ids seen stay in
+the deduplication state without a time limit: a queue partition may lag behind
+the others by any time, and its messages must still land.  Use the RocksDB state
+store, which keeps that state on disk.
 """
 
 from __future__ import annotations
@@ -15,29 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 from saleslake.functions.calendar import utc_date
 from saleslake.sources import queue
 
-# Verbatim re-reads and producer retries arrive within this time of the first copy.
-REPEAT_WINDOW = "10 minutes"
-
-
 def event_rows(valid: DataFrame) -> DataFrame:
     return valid.select(*queue.EVENT_COLUMNS, utc_date("data_venda").alias("dt"))
 
 
-def landed_messages(messages: DataFrame, repeat_window: str = REPEAT_WINDOW) -> DataFrame:
+def landed_messages(messages: DataFrame) -> DataFrame:
     """Valid messages, each offset once (a verbatim re-read shares offset and publish time)."""
     valid = queue.parse_messages(messages).where(F.col("motivo").isNull())
-    return valid.withWatermark("publicado_em", repeat_window).dropDuplicatesWithinWatermark(["deslocamento"])
+    return valid.dropDuplicates(["deslocamento"])
 
 
-def unique_events(messages: DataFrame, repeat_window: str = REPEAT_WINDOW) -> DataFrame:
+def unique_events(messages: DataFrame) -> DataFrame:
     """Valid messages, each evento_id once however many retries or re-reads it has.
 
     Retries repeat the payload byte for byte, so any copy yields the same row.
-    The watermark lives on the publish time, so a sale that reaches the queue
-    days late is still landed (once) in the day it happened.
+    A sale that reaches the queue days late still lands, once, in the day it happened.
     """
     valid = queue.parse_messages(messages).where(F.col("motivo").isNull())
-    return valid.withWatermark("publicado_em", repeat_window).dropDuplicatesWithinWatermark(["evento_id"])
+    return valid.dropDuplicates(["evento_id"])
 
 
 def write_lake_stream(

@@ -15,3 +15,21 @@ def test_materialize_keeps_every_row(spark):
     written = materialize(df)
     assert written.count() == 1000 and written.groupBy("k").count().count() == 7
     assert "LogicalRDD" in written._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shared_root_is_chosen_where_none_is_set(tmp_path):
+    """A process of its own, since a session keeps the folder it once had."""
+    import os
+    import subprocess
+    import sys
+
+    code = (
+        "from saleslake.session import local_session, materialize, write_shared\n"
+        "spark = local_session(2)\n"
+        "print('rows', materialize(spark.range(5)).count(), write_shared(spark.range(7), 'x').count())\n"
+    )
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-c", code], cwd=tmp_path, env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True, timeout=120
+    )
+    assert "rows 5 7" in done.stdout, done.stderr[-500:]
