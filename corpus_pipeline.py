@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from saleslake.llm import language_id, near_duplicates, packing, passages, quality_classifier
 from saleslake.session import write_shared
 
+#: The columns of documents, which every stage but the last returns; others are dropped at the start of a stage.
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 #: A text stays if its language's filter explains this share of its n-grams.
 LEAST_LANGUAGE_SCORE = 0.5
 LEAST_QUALITY = 0.5
@@ -21,6 +24,7 @@ LEAST_QUALITY = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose text is in one of the labelled languages."""
+    docs = docs.select(COLUMNS)
     filters = language_id.learn_languages(docs)
     judged = language_id.predict_languages(docs, filters, keep_text=True)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
@@ -29,6 +33,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labels table, accepts."""
+    docs = docs.select(COLUMNS)
     model = quality_classifier.learn_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
     judged = quality_classifier.score_quality(docs, model, keep_text=True)
     return judged.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
@@ -36,12 +41,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, similarity of 80 % or more."""
+    docs = docs.select(COLUMNS)
     groups = near_duplicates.near_duplicate_groups(docs, shingle=5, percent=80)
     return docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; those with nothing left go."""
+    docs = docs.select(COLUMNS)
     cut = passages.remove_repeated_passages(docs)
     left = cut.where("n_removed = 0 OR n_removed < n_words")
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)

@@ -163,20 +163,23 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
 
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters, keep_text: bool = False) -> DataFrame:
-    """``docs`` with lang_pred and score; only the text is looked at, and dropped unless ``keep_text``."""
+    """``docs`` with lang_pred and score, which replace columns of these names.
+
+    Only the text is looked at; it is dropped unless ``keep_text``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-    kept = [field for field in docs.schema if keep_text or field.name != "text"]
+    left_out = {"lang_pred", "score"} if keep_text else {"lang_pred", "score", "text"}
+    kept = [field for field in docs.schema if field.name not in left_out]
     names = [field.name for field in kept]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = shared.value.predict(batch.column("text").to_pylist())
             columns = [*(batch.column(name) for name in names), pa.array(langs, pa.string()), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, "_lang_pred", "_score"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "lang_pred", "score"])
 
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
-    out = docs.mapInArrow(predict, f"{columns}, _lang_pred string, _score double")
-    return out.withColumns({"lang_pred": F.col("_lang_pred"), "score": F.col("_score")}).drop("_lang_pred", "_score")
+    return docs.mapInArrow(predict, f"{columns}, lang_pred string, score double")
 
 
 def held_out() -> Column:

@@ -57,7 +57,7 @@ UNKNOWN_FREEDOM = 0.3
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 _to_words = bytes(int(LOWER[b]) if ALPHANUMERIC[b] else 0x20 for b in range(256))
-_tagged = re.compile(r"SPDX-License-Identifier\W{0,9}([^\r\n]*)", re.IGNORECASE)
+_tagged = re.compile(r"SPDX-License-Identifier[ \t]*:?[ \t]*([^\r\n]*)", re.IGNORECASE)
 _symbol = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 
 

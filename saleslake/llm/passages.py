@@ -156,8 +156,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, joint: str |
     """``docs`` with n_words, n_removed and text without the words of repeated passages.
 
     The text keeps its layout: removed words go with the white space after them.
-    With ``joint`` the remaining words are joined by it instead.  Other columns stay.
+    With ``joint`` the remaining words are joined by it instead.  Other columns
+    stay, but for ones named n_words, n_removed or _shelf, which are replaced.
     """
+    docs = docs.drop("n_words", "n_removed", "_shelf")
     spark = docs.sparkSession
     # Shelves and shards exchange a row for each pair of them that has something in common.
     shelves = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -143,19 +143,22 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, keep_text: bool = False) -> DataFrame:
-    """``docs`` with score, how likely the quality label is 1; the text is dropped unless ``keep_text``."""
+    """``docs`` with score, how likely the quality label is 1; it replaces a column of that name.
+
+    The text is dropped unless ``keep_text``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [field for field in docs.schema if keep_text or field.name != "text"]
+    kept = [field for field in docs.schema if field.name != "score" and (keep_text or field.name != "text")]
     names = [field.name for field in kept]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [shared.value.score(part) for part in text_inputs(batch.column("text"))]
             columns = [*(batch.column(name) for name in names), pa.array(np.concatenate([*scores, np.zeros(0)]).astype(float))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, "_score"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "score"])
 
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
-    return docs.mapInArrow(score, f"{columns}, _score double").withColumn("score", F.col("_score")).drop("_score")
+    return docs.mapInArrow(score, f"{columns}, score double")
 
 
 def held_out() -> Column:
