@@ -90,7 +90,7 @@ def fit(inputs: np.ndarray, labels: np.ndarray) -> FactorisationMachine:
     share = float(labels.mean()) if len(labels) else 0.5
     centre, spread = np.zeros(STATISTICS, np.float32), np.ones(STATISTICS, np.float32)
     weights, factors = np.zeros(INPUTS, np.float32), np.zeros((INPUTS, RANK), np.float32)
-    if not 0 < share < 1:
+    if not len(labels) or not 0 < share < 1:
         bias = {0.0: -30.0, 1.0: 30.0}.get(share, 0.0)
         return FactorisationMachine(bias, weights, factors, centre, spread)
     centre, spread = inputs[:, BUCKETS:].mean(axis=0), inputs[:, BUCKETS:].std(axis=0) + 1e-3
