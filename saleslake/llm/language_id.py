@@ -135,9 +135,13 @@ def build_filters(grams: dict[str, np.ndarray]) -> LanguageFilters:
 
 def learn_languages(labelled: DataFrame) -> LanguageFilters:
     """Fit the filters on a bounded sample of rows (doc_id, text, lang) with a known language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    sizes = known.groupBy("lang").count()
+    # The first texts by a hash of their id; a bound on the hash leaves about twice as many as needed to sort.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    few = known.join(sizes, "lang").where(lot <= 2 * TEXTS_PER_LANGUAGE / F.col("count") * (1 << 40))
+    order = Window.partitionBy("lang").orderBy(lot, "doc_id")
+    chosen = few.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= TEXTS_PER_LANGUAGE)
     # At most TEXTS_PER_LANGUAGE ids for each language.
     sample = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen.drop("place").distinct()), ["doc_id", "lang"])
 
@@ -157,7 +161,7 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     frequent = Window.partitionBy("lang").orderBy(F.desc("texts"), "gram")
     kept = counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= GRAMS_PER_LANGUAGE)
     table = kept.select("lang", "gram").toArrow()
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    sizes = {row["lang"]: row["count"] for row in sizes.collect()}
     langs, grams = np.array(table["lang"].to_pylist(), object), table["gram"].to_numpy().view(np.uint64)
     return build_filters({lang: grams[langs == lang] for lang in sorted(sizes, key=lambda name: (-sizes[name], name))})
 
