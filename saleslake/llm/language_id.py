@@ -138,8 +138,9 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
     sizes = known.groupBy("lang").count()
     # The first texts by a hash of their id; a bound on the hash leaves about twice as many as needed to sort.
+    # One row for each language is broadcast.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
-    few = known.join(sizes, "lang").where(lot <= 2 * TEXTS_PER_LANGUAGE / F.col("count") * (1 << 40))
+    few = known.join(F.broadcast(sizes), "lang").where(lot <= 2 * TEXTS_PER_LANGUAGE / F.col("count") * (1 << 40))
     order = Window.partitionBy("lang").orderBy(lot, "doc_id")
     chosen = few.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= TEXTS_PER_LANGUAGE)
     # At most TEXTS_PER_LANGUAGE ids for each language.
