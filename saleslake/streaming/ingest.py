@@ -1,8 +1,7 @@
 """Queue to lake: land sales events, raw or deduplicated, in the dated Parquet lake.
 
-Both jobs write with the Parquet file sink, which commits each micro-batch in
-the sink's ``_spark_metadata`` log together with the source offsets in the
-checkpoint, so a restart neither loses nor repeats a batch.  Ids seen stay in
+A landed lake is plain Parquet folders: days can be replayed, compacted and
+registered in a catalog like those of any other lake.  Ids seen stay in
 the deduplication state without a time limit: a queue partition may lag behind
 the others by any time, and its messages must still land.  Use the RocksDB state
 store, which keeps that state on disk.
@@ -16,6 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.calendar import utc_date
 from saleslake.sources import queue
+from saleslake.sources.files import add_files, exists, remove_folder
+
+#: Tasks of a micro-batch that write to the same day at most.
+TASKS_PER_DAY = 8
+
 
 def event_rows(valid: DataFrame) -> DataFrame:
     return valid.select(*queue.EVENT_COLUMNS, utc_date("data_venda").alias("dt"))
@@ -40,16 +44,32 @@ def unique_events(messages: DataFrame) -> DataFrame:
 def write_lake_stream(
     rows: DataFrame, lake: str, checkpoint: str, max_rows_per_file: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Append a stream with a ``dt`` column to a dated Parquet lake."""
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("dt")
-        .option("path", lake)
-        .option("checkpointLocation", checkpoint)
-    )
-    if max_rows_per_file:
-        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    """Append a stream with a ``dt`` column to a dated Parquet lake, each micro-batch exactly once.
+
+    A batch is first written whole under the checkpoint, then its files move to
+    their days.  A batch that runs again after a failure finds its finished files
+    and only moves those that are left.  Lake and checkpoint must be in one file
+    system.
+    """
+    spark = rows.sparkSession
+    staged: list[str] = []
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{checkpoint.rstrip('/')}/lotes/{batch_id}"
+        if not exists(spark, f"{folder}/_SUCCESS"):
+            # Few tasks write to each day, so that small batches do not leave a file for every task.
+            part = F.pmod(F.xxhash64(*batch.columns), F.lit(TASKS_PER_DAY))
+            writer = batch.repartition("dt", part).write.mode("overwrite").partitionBy("dt")
+            if max_rows_per_file:
+                writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+            writer.parquet(folder)
+            staged.append(folder)
+        add_files(spark, folder, lake)
+        # Spark has recorded every earlier batch as done, so their empty folders can go.
+        while staged and staged[0] != folder:
+            remove_folder(spark, staged.pop(0))
+
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(land)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
