@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(place)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    place, fs = _located(spark, path)
+    fs.mkdirs(place)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a working folder; only for folders that the calling job created itself."""
     place, fs = _located(spark, path)
@@ -28,8 +33,8 @@ def add_files(spark: SparkSession, staged: str, lake: str) -> None:
     File names are unique, so a name that the lake already has was moved before.
     A day new to the lake moves as a whole.
     """
+    make_folder(spark, lake)
     target, fs = _located(spark, lake)
-    fs.mkdirs(target)
     path = spark._jvm.org.apache.hadoop.fs.Path
     for day in fs.globStatus(path(f"{staged}/dt=*")):
         place = path(target, day.getPath().getName())

@@ -9,13 +9,15 @@ store, which keeps that state on disk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.calendar import utc_date
 from saleslake.sources import queue
-from saleslake.sources.files import add_files, exists, remove_folder
+from saleslake.sources.files import add_files, exists, make_folder, remove_folder
 
 #: Tasks of a micro-batch that write to the same day at most.
 TASKS_PER_DAY = 8
@@ -42,21 +44,30 @@ def unique_events(messages: DataFrame) -> DataFrame:
 
 
 def write_lake_stream(
-    rows: DataFrame, lake: str, checkpoint: str, max_rows_per_file: int | None = None, available_now: bool = True
+    rows: DataFrame,
+    lake: str,
+    checkpoint: str,
+    max_rows_per_file: int | None = None,
+    available_now: bool = True,
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Append a stream with a ``dt`` column to a dated Parquet lake, each micro-batch exactly once.
 
     A batch is first written whole under the checkpoint, then its files move to
     their days.  A batch that runs again after a failure finds its finished files
-    and only moves those that are left.  Lake and checkpoint must be in one file
+    and only moves those that are left.  ``prepare`` may change a batch, given its
+    number, before it is written.  Lake and checkpoint must be in one file
     system.
     """
     spark = rows.sparkSession
     staged: list[str] = []
+    make_folder(spark, lake)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         folder = f"{checkpoint.rstrip('/')}/lotes/{batch_id}"
         if not exists(spark, f"{folder}/_SUCCESS"):
+            rows_in = batch.persist() if prepare else batch
+            batch = prepare(rows_in, batch_id) if prepare else batch
             # Few tasks write to each day, so that small batches do not leave a file for every task.
             part = F.pmod(F.xxhash64(*batch.columns), F.lit(TASKS_PER_DAY))
             writer = batch.repartition("dt", part).write.mode("overwrite").partitionBy("dt")
@@ -64,6 +75,8 @@ def write_lake_stream(
                 writer = writer.option("maxRecordsPerFile", max_rows_per_file)
             writer.parquet(folder)
             staged.append(folder)
+            if prepare:
+                rows_in.unpersist()
         add_files(spark, folder, lake)
         # Spark has recorded every earlier batch as done, so their empty folders can go.
         while staged and staged[0] != folder:

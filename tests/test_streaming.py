@@ -34,15 +34,14 @@ def stream(spark, folder):
 
 
 def sink_counts(spark, path):
-    if not os.path.exists(path):
-        return {}
-    rows = spark.read.parquet(path).collect()
+    rows = spark.read.schema("window_start timestamp, qtd_eventos long, dt date").parquet(path).collect()
     return {int((r.window_start.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()): r.qtd_eventos for r in rows}
 
 
 def test_late_events_and_restarts(spark, scratch):
     src, out, chk = f"{scratch}/src", f"{scratch}/out", f"{scratch}/chk"
     late, late_chk = f"{scratch}/late", f"{scratch}/late_chk"
+    marked = f"{scratch}/marked"
     os.makedirs(src)
     steps = [[0, 29, 30, 70], [5, 45], [600]]
     expected = [{0: 2}, {0: 2}, {0: 2, 30: 2, 60: 1}]
@@ -50,13 +49,13 @@ def test_late_events_and_restarts(spark, scratch):
     for step, (secs, want) in enumerate(zip(steps, expected)):
         write_step(spark, src, step, secs, offset)
         offset += len(secs)
-        query = jobs.start_category_windows(stream(spark, src), out, chk)
-        query.awaitTermination()
-        jobs.start_late_quarantine(stream(spark, src), late, late_chk).awaitTermination()
+        jobs.start_event_marking(stream(spark, src), marked, f"{scratch}/mark_chk").awaitTermination()
+        jobs.start_category_windows(jobs.marked_events(spark, marked), out, chk).awaitTermination()
+        jobs.start_late_quarantine(jobs.marked_events(spark, marked), late, late_chk).awaitTermination()
         assert sink_counts(spark, out) == want
-        assert jobs.late_rows_dropped(query) == (1 if step == 1 else 0)
     # a restart without new input adds nothing
-    jobs.start_category_windows(stream(spark, src), out, chk).awaitTermination()
+    jobs.start_event_marking(stream(spark, src), marked, f"{scratch}/mark_chk").awaitTermination()
+    jobs.start_category_windows(jobs.marked_events(spark, marked), out, chk).awaitTermination()
     assert sink_counts(spark, out) == expected[-1]
     quarantined = [int((r.data_venda.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()) for r in spark.read.parquet(late).collect()]
     assert quarantined == [5]
@@ -102,7 +101,8 @@ def test_stream_windows_equal_batch_windows_once_closed(spark, odd, scratch):
     from saleslake.plans import sales
 
     src = spark.readStream.schema(queue.MESSAGE_SCHEMA).option("pathGlobFilter", "mensagens_venda.parquet").parquet(odd)
-    jobs.start_category_windows(src, f"{scratch}/w", f"{scratch}/c").awaitTermination()
+    jobs.start_event_marking(src, f"{scratch}/m", f"{scratch}/mc").awaitTermination()
+    jobs.start_category_windows(jobs.marked_events(spark, f"{scratch}/m"), f"{scratch}/w", f"{scratch}/c").awaitTermination()
     streamed = spark.read.parquet(f"{scratch}/w").drop("dt")
     last = queue.valid_messages(spark.read.parquet(f"{odd}/mensagens_venda.parquet")).agg(F.max("data_venda")).first()[0]
     closed = sales.sales_window_agg(spark, odd).where(

@@ -47,6 +47,25 @@ def test_nothing_is_dropped_from_lagging_partitions(spark, data_dir, by_partitio
     assert spark.read.parquet(f"{scratch}/events").count() == queue.valid_messages(messages).count()
 
 
+def test_every_event_is_counted_or_late_or_in_an_open_window(spark, data_dir, scratch):
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/mensagens_venda.parquet")
+    for part in range(4):  # read in one run, a batch for each file
+        messages.where(F.col("particao") % 4 == part).coalesce(1).write.mode("append").parquet(f"{scratch}/queue")
+    source = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/queue")
+    jobs.start_event_marking(source, f"{scratch}/marked", f"{scratch}/c1").awaitTermination()
+    marked = jobs.marked_events(spark, f"{scratch}/marked")
+    jobs.start_category_windows(marked, f"{scratch}/windows", f"{scratch}/c2").awaitTermination()
+    jobs.start_late_quarantine(marked, f"{scratch}/late", f"{scratch}/c3").awaitTermination()
+    events = queue.sales_events(messages)
+    late = spark.read.parquet(f"{scratch}/late").select("evento_id")
+    assert 0 < late.count() == late.distinct().count() < events.count()
+    end = F.window("data_venda", "30 seconds").end
+    closed = end <= F.lit(events.agg(F.max("data_venda")).first()[0]) - F.expr("INTERVAL 30 SECONDS")
+    wanted = events.join(late, "evento_id", "left_anti").withColumn("end", end).where(closed)
+    wanted = {(r.categoria, r.end): r["count"] for r in wanted.groupBy("categoria", "end").count().collect()}
+    assert wanted == {(r.categoria, r.window_end): r.qtd_eventos for r in spark.read.parquet(f"{scratch}/windows").collect()}
+
+
 def test_text_behind_a_json_value_is_an_error(spark):
     cases = {
         '{"a": 1}': True, ' {"a": [1, 2]} ': True, '{"a": {"b": 1}, "c": 2}': True, '{"a": 1} xyz': False, '{"a": 1}}': False,
