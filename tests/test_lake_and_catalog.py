@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from saleslake.functions.calendar import partition_prefix, utc_date
@@ -128,3 +130,22 @@ def test_store_etl_rerun_replaces_only_its_days(spark, odd, scratch):
     files_after = {(r.dt, r.caminho) for r in lake.list_files(spark, target).collect()}
     assert {f for f in files_before if f[0] not in covered} == {f for f in files_after if f[0] not in covered}
     assert spark.read.parquet(quarantine).where(F.col("motivo").isNull()).count() == 0
+
+
+def test_plain_create_fails_on_an_existing_table_and_the_guarded_form_keeps_it(spark):
+    name = catalog.unique_name("etl", "guarda")
+    catalog.table_create(spark, name, "id long")
+    catalog.table_insert(spark, name, spark.range(1))
+    with pytest.raises(AnalysisException):
+        catalog.table_create(spark, name, "id long")
+    catalog.table_create(spark, name, "outra string", if_not_exists=True)
+    assert [r.id for r in catalog.table_select_all(spark, name).collect()] == [0]
+
+
+def test_the_default_day_is_today(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lake, "today_utc", lambda: dt.date(2024, 1, 16))
+    rows = spark.range(4).select("id", F.expr("date_add(DATE'2024-01-15', int(id % 2))").alias("dt"))
+    lake.write_partitioned(rows, f"{scratch}/dias")
+    assert {r.id for r in lake.read_day(spark, f"{scratch}/dias").collect()} == {1, 3}
+    assert {r.id for r in lake.first_file(spark, f"{scratch}/dias").collect()} <= {1, 3}
+    assert lake.first_file_profile(spark, f"{scratch}/dias").first().dt == dt.date(2024, 1, 16)
