@@ -27,8 +27,8 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 CORE, CORE_SCATTER = 0.75, 1.49
 STEPS = 4
 SMALL_GROUP = 100
-#: Squared distance that one in a million normal vectors of five components exceeds.
-FARTHEST = 36.0
+#: Squared distance that one in a thousand normal vectors of five components exceeds.
+FARTHEST = 20.515
 #: The transformed statistics and the least standard deviation that each is credited with.
 STATISTICS = {
     "log_words": ("ln(1 + n_words)", 0.8),

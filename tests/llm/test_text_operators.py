@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from saleslake.llm import byte_bpe, language_id, licenses, near_duplicates, packing, passages, quality_classifier, quality_rules
 from saleslake.llm.fm_index import FmIndex
@@ -180,6 +181,16 @@ def test_statistics_of_the_rules(docs, rows, empty):
     assert quality_rules.judge_texts(empty).isEmpty()
 
 
+def test_rules_reject_table_debris_and_keep_good_texts(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    judged = quality_rules.judge_texts(docs).where("NOT base_failed").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
+    judged = judged.join(docs.select("doc_id", F.expr("text LIKE '% | % | %'").alias("debris")), "doc_id").toPandas()
+    debris, good = judged[judged.debris & (judged.quality == 0)], judged[judged.quality == 1]
+    assert len(debris) > 5 and debris.kept.mean() < 0.1
+    assert len(good) > 100 and good.kept.mean() > 0.99
+
+
 def test_outliers_do_not_hide_each_other(spark):
     random = np.random.default_rng(5)
     good = random.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 900)
