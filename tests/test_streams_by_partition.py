@@ -66,6 +66,24 @@ def test_every_event_is_counted_or_late_or_in_an_open_window(spark, data_dir, sc
     assert wanted == {(r.categoria, r.window_end): r.qtd_eventos for r in spark.read.parquet(f"{scratch}/windows").collect()}
 
 
+def test_spike_alerts_count_the_sales_of_lagging_partitions(spark, data_dir, scratch):
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/mensagens_venda.parquet")
+    source = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1)
+    limits = {"factor": 3.0, "min_revenue": 1.0, "min_events": 2}  # low, for a table of few sales
+    for partitions in (range(11, 5, -1), range(5, -1, -1)):  # the second half comes after a restart
+        for p in partitions:
+            messages.where(F.col("particao") == p).coalesce(1).write.mode("append").parquet(f"{scratch}/queue")
+        stream = source.parquet(f"{scratch}/queue")
+        jobs.start_revenue_spike_alerts(stream, f"{scratch}/minutes", f"{scratch}/alerts", f"{scratch}/c", **limits).awaitTermination()
+    minutes = jobs.minute_revenue(queue.sales_events(messages)).cache()
+    counted = spark.read.parquet(f"{scratch}/minutes").groupBy("categoria", "window_start").agg(F.sum("qtd_eventos"))
+    assert counted.exceptAll(minutes.select("categoria", "window_start", "qtd_eventos")).isEmpty()
+    assert counted.count() == minutes.count()
+    found = lambda rows: sorted((r.categoria or "", r.window_start, r.qtd_eventos, r.faturamento, round(r.nivel_recente, 6)) for r in rows)
+    wanted = found(jobs.spike_alerts(minutes, minutes, **limits).collect())
+    assert len(wanted) > 5 and found(spark.read.parquet(f"{scratch}/alerts").where("alerta").collect()) == wanted
+
+
 def test_text_behind_a_json_value_is_an_error(spark):
     cases = {
         '{"a": 1}': True, ' {"a": [1, 2]} ': True, '{"a": {"b": 1}, "c": 2}': True, '{"a": 1} xyz': False, '{"a": 1}}': False,
