@@ -17,7 +17,8 @@ from saleslake.session import write_shared
 #: The columns of documents, which every stage but the last returns; others are dropped at the start of a stage.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-#: A text stays if its language's filter explains this share of its n-grams.
+#: A text stays if its score is this share of what is usual in its language.
+#: Filters explain most n-grams of languages with spaces, but few of those written without.
 LEAST_LANGUAGE_SCORE = 0.5
 LEAST_QUALITY = 0.5
 
@@ -26,8 +27,11 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Documents whose text is in one of the labelled languages."""
     docs = docs.select(COLUMNS)
     filters = language_id.learn_languages(docs)
-    judged = language_id.predict_languages(docs, filters, keep_text=True)
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    # One row for each language is broadcast; one too rare to have a usual score keeps all its texts.
+    usual = F.broadcast(language_id.usual_scores(docs).withColumnRenamed("lang", "lang_pred"))
+    judged = language_id.predict_languages(docs, filters, keep_text=True).join(usual, "lang_pred", "left")
+    least = LEAST_LANGUAGE_SCORE * F.coalesce("usual", F.lit(0.0))
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least)
     return judged.where(known).select(docs.columns)
 
 

@@ -192,6 +192,14 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def usual_scores(docs: DataFrame) -> DataFrame:
+    """(lang, usual): the median score of each language's texts, by filters that have not learned from them."""
+    unseen = F.coalesce(held_out(), F.lit(True))
+    filters = learn_languages(docs.where(~unseen))
+    judged = predict_languages(docs.where(unseen & F.col("lang").isNotNull()).select("lang", "text"), filters)
+    return judged.where("lang_pred = lang").groupBy("lang").agg(F.percentile_approx("score", 0.5).alias("usual"))
+
+
 def documents_language(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document, learned from the others' labels."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
