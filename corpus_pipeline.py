@@ -45,9 +45,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, similarity of 80 % or more."""
-    docs = docs.select(COLUMNS)
-    groups = near_duplicates.near_duplicate_groups(docs, shingle=5, percent=80)
-    return docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Ids may repeat or be missing, so rows are grouped by a number of their own.
+    rows = write_shared(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), shingle=5, percent=80)
+    others = write_shared(groups.where("NOT kept").select(F.col("doc_id").alias("row"), "component_id"), "near-duplicates")
+    members = others.union(others.select("component_id", "component_id").distinct()).join(rows.select("row", "doc_id"), "row")
+    # The smallest id of a group stays.
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    gone = members.join(first.select("first.row"), "row", "left_anti")
+    return rows.join(gone.select("row"), "row", "left_anti").select(COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
