@@ -3,8 +3,8 @@
 One hash function orders all shingles.  A document's sketch is the ``k``
 smallest hashes of its set.  Inverted lists are kept for short runs of
 consecutive retained values: two sets as similar as the threshold always share
-such a run when their sketches hold them whole, and otherwise miss one with a
-probability under one in a million.  The union of two sketches estimates their
+such a run when their sketches hold them whole, and otherwise miss one in a few
+cases in a million at most.  The union of two sketches estimates their
 similarity, which removes most pairs; the rest is decided on the full sets.
 
 Documents with equal sets form one class, represented by its smallest id, so
@@ -12,7 +12,7 @@ copies are never compared.  In each list every class is first compared with the
 list's hub (the class that shares most lists with others), which joins most
 groups at the cost of a comparison for each member.  Lists whose members are then
 still apart are compared as a whole, by one matrix product over their full sets,
-so no link is lost and no pair becomes a row.
+so no link within a list is lost and no pair becomes a row.
 
 A null or empty text has an empty set and is linked with nothing.  Rows that
 share an id count as one document's versions and end in one group.  A row
