@@ -8,8 +8,9 @@ strictest, and an exception frees a licence halfway.
 
 ``score`` says how free the text is by all that it declares, from 0 (nothing
 declared, or nothing allowed) to 1 (permissive).  A null text counts as empty.
-A malformed expression still gives its labels, joined as if by AND.  Words are
-runs of ASCII letters, digits and non-ASCII characters, lower-cased in ASCII.
+An expression ends where its grammar does, so prose, markup or the end of a
+comment behind it adds no label.  Words are runs of ASCII letters, digits and
+non-ASCII characters, lower-cased in ASCII.
 Whole texts are scanned; repeated rows and further columns change nothing.
 """
 
@@ -51,14 +52,16 @@ TAG = "spdx license identifier"
 FREEDOM = {
     "all-rights-reserved": 0.0, "cc-by-nc": 0.2, "cc-by-nd": 0.2, "agpl": 0.4, "gpl": 0.5, "cc-by-sa": 0.5,
     "lgpl": 0.7, "mpl": 0.7, "epl": 0.7, "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "zlib": 1.0,
-    "unlicense": 1.0, "public-domain": 1.0, "cc0": 1.0, "cc-by": 1.0,
+    "unlicense": 1.0, "public-domain": 1.0, "cc0": 1.0, "cc-by": 1.0, "bsl": 1.0, "postgresql": 1.0, "curl": 1.0,
+    "ruby": 1.0, "vim": 1.0, "beerware": 1.0, "wtfpl": 1.0, "artistic": 0.7,
 }
 UNKNOWN_FREEDOM = 0.3
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 _to_words = bytes(int(LOWER[b]) if ALPHANUMERIC[b] else 0x20 for b in range(256))
 _tagged = re.compile(r"SPDX-License-Identifier[ \t]*:?[ \t]*([^\r\n]*)", re.IGNORECASE)
-_symbol = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
+_symbol = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+_identifier = re.compile(r".*[0-9-]|[A-Z]{2}")
 
 
 def label_of(identifier: str) -> str:
@@ -69,49 +72,73 @@ def label_of(identifier: str) -> str:
 
 
 def freedom(label: str) -> float:
-    starts = [start for start in FREEDOM if label.startswith(start)]
+    starts = [start for start in FREEDOM if label == start or label.startswith(f"{start}-")]
     return FREEDOM[max(starts, key=len)] if starts else UNKNOWN_FREEDOM
 
 
-def postfix(symbols: list[str]) -> list[str] | None:
-    """Shunting-yard: operands and operators in postfix order; None if the expression is malformed."""
+def is_known(symbol: str) -> bool:
+    """Whether a symbol names a licence above, or an exception to one."""
+    label = label_of(symbol)
+    return "exception" in label or any(label == start or label.startswith(f"{start}-") for start in FREEDOM)
+
+
+def read_expression(text: str) -> list[str]:
+    """The symbols of the licence expression that ``text`` starts with, parentheses closed.
+
+    An operand is a known licence or looks like an identifier (a digit, a hyphen or
+    two capitals).  Lower-case operators are common words, so a known name must follow.
+    """
+    symbols: list[str] = []
+    depth, at, whole, prose = 0, 0, ([], 0), False
+    operand_next = True
+    while found := _symbol.match(text, at):
+        symbol, at = found[1].rstrip("-.:"), found.end()
+        operator = symbol.lower() in PRECEDENCE
+        if operand_next:
+            if symbol == "(" and not prose:
+                depth += 1
+            elif operator or symbol in "()" or not (is_known(symbol) or not prose and _identifier.match(symbol)):
+                break
+            else:
+                operand_next = False
+        elif symbol == ")" and depth:
+            depth -= 1
+        elif operator:
+            operand_next, prose = True, not symbol.isupper()
+        else:
+            break
+        symbols.append(symbol)
+        if not operand_next:
+            whole = symbols.copy(), depth
+    return whole[0] + [")"] * whole[1]
+
+
+def postfix(symbols: list[str]) -> list[str]:
+    """Shunting-yard: operands and operators of a whole expression in postfix order."""
     out: list[str] = []
     waiting: list[str] = []
-    operand_next = True
     for symbol in symbols:
         word = symbol.lower()
         if word in PRECEDENCE:
-            if operand_next:
-                return None
             while waiting and PRECEDENCE.get(waiting[-1], 0) >= PRECEDENCE[word]:
                 out.append(waiting.pop())
             waiting.append(word)
-            operand_next = True
+        elif symbol == "(":
+            waiting.append(symbol)
         elif symbol == ")":
-            while waiting and waiting[-1] != "(":
+            while waiting[-1] != "(":
                 out.append(waiting.pop())
-            if operand_next or not waiting:
-                return None
             waiting.pop()
-        elif not operand_next:
-            return None
-        elif symbol == "(":
-            waiting.append(symbol)
         else:
             out.append(symbol)
-            operand_next = False
-    if operand_next or "(" in waiting:
-        return None
     return out + waiting[::-1]
 
 
-def evaluate(expression: str) -> tuple[set[str], float]:
-    """The labels of a licence expression and how free it is."""
-    symbols = _symbol.findall(expression)
-    order = postfix(symbols)
-    if order is None:
-        labels = {label_of(s) for s in symbols if s.lower() not in PRECEDENCE and s not in "()"}
-        return labels, min(map(freedom, labels), default=0.0)
+def evaluate(text: str) -> tuple[set[str], float]:
+    """The labels of the licence expression that ``text`` starts with, and how free it is."""
+    order = postfix(read_expression(text))
+    if not order:
+        return set(), 0.0
     labels: set[str] = set()
     values: list[tuple[float, str]] = []
     for symbol in order:

@@ -14,12 +14,9 @@ packed, repeated rows and null ids included; further columns are ignored.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from saleslake.llm.pretokens import SPLIT_PATTERN, small_parts
+from saleslake.llm.pretokens import small_parts
+from saleslake.llm.vocabulary import default_vocabulary_file, read_vocabulary, vocabulary
 from saleslake.session import write_shared
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 class Slot(NamedTuple):
@@ -91,15 +88,6 @@ def pack_lengths(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
     return slots
 
 
-@lru_cache(maxsize=1)
-def _encoding(rank_lines: bytes):
-    import tiktoken
-
-    pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
     """(start, length) of a document's pieces: whole sequences but for a shorter first piece."""
     start, size = 0, length % capacity or capacity
@@ -111,18 +99,18 @@ def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, task int, place long"
 
 
-def token_pieces(df: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(df: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of every document, numbered per task and length in ``place``."""
-    with open(rank_file, "rb") as file:
-        shared = df.sparkSession.sparkContext.broadcast(file.read())
+    shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
+    end = np.array([END_ID], "<u4").tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = _encoding(shared.value).encode_ordinary, TaskContext.get().partitionId(), Counter()
+        encode, task, seen = vocabulary(shared.value).encode, TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for part in small_parts(batch, text=1):
                 rows = []
                 for doc_id, text in zip(*(column.to_pylist() for column in part.columns)):
-                    ids = np.array([*encode(text or ""), END_ID], "<u4")
+                    ids = np.frombuffer(encode(text or "") + end, "<u4")
                     for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                         crc = zlib.crc32(ids[start : start + length])
                         rows.append((doc_id, piece, start, length, crc, task, seen[length]))
@@ -138,9 +126,9 @@ _NAMES = [column.split()[0] for column in PIECES.split(", ")]
 _ARROW_KINDS = [{"long": pa.int64(), "int": pa.int32()}[column.split()[1]] for column in PIECES.split(", ")]
 
 
-def pack_documents(df: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(df: DataFrame, vocabulary_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece of every document with the sequence and the offset that it takes there."""
-    pieces = write_shared(token_pieces(df, rank_file, capacity), "pieces")
+    pieces = write_shared(token_pieces(df, vocabulary_file, capacity), "pieces")
     per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = write_shared(per_task.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "lengths")
@@ -164,11 +152,6 @@ def pack_documents(df: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKEN
     ).mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
-def default_rank_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-
-
 def documents_packed(spark: SparkSession, root: str) -> DataFrame:
     """All documents as sequences of at most 2048 ids of the vocabulary in TOKENIZER_DIR."""
-    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), default_rank_file())
+    return pack_documents(spark.read.parquet(f"{root}/documents.parquet"), default_vocabulary_file())

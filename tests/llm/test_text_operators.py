@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -74,13 +75,59 @@ def test_byte_bpe_matches_another_encoder_and_decodes_exactly(docs, empty):
 
 
 def test_packing_is_gapless_and_tight(docs, empty):
-    got = packing.pack_documents(docs, packing.default_rank_file(), capacity=64).toPandas()
+    got = packing.pack_documents(docs, packing.default_vocabulary_file(), capacity=64).toPandas()
     assert got.groupby("sequence_id").length.sum().max() <= 64
     got = got.sort_values(["sequence_id", "offset"])
     assert (got.groupby("sequence_id").length.cumsum() - got.length == got.offset).all()
     assert len(got[got.piece == 0]) == docs.count()
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 64) + 1
-    assert packing.pack_documents(empty, packing.default_rank_file()).isEmpty()
+    assert packing.pack_documents(empty, packing.default_vocabulary_file()).isEmpty()
+
+
+def test_packed_ids_are_those_of_the_library(spark):
+    """Special tokens, odd white space and very long runs of one character among them."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(packing.default_vocabulary_file())
+    texts = ["a <|endoftext|> b", "<|endoftext|>", " " * 1_000_000, "\n" * 9 + "\x1c\u3000 x", "z" * 300_000, "Wort, " * 400_000, None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = packing.pack_documents(rows, packing.default_vocabulary_file()).collect()
+    for doc_id, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, packing.END_ID], "<u4")
+        pieces = sorted((r for r in got if r.doc_id == doc_id), key=lambda r: r.piece)
+        assert [r.start for r in pieces] == np.cumsum([0, *(r.length for r in pieces)])[:-1].tolist()
+        assert [r.ids_crc32 for r in pieces] == [zlib.crc32(ids[r.start : r.start + r.length]) for r in pieces]
+        assert sum(r.length for r in pieces) == len(ids)
+
+
+def test_bins_are_nearly_as_few_as_possible():
+    """Against every way of packing some small sets of lengths."""
+
+    def fewest(lengths, capacity):
+        best = len(lengths)
+
+        def place(left, bins):
+            nonlocal best
+            if not left:
+                best = min(best, len(bins))
+            elif len(bins) <= best:
+                for k, room in enumerate(bins):
+                    if room >= left[0]:
+                        place(left[1:], [*bins[:k], room - left[0], *bins[k + 1 :]])
+                place(left[1:], [*bins, capacity - left[0]])
+
+        place(sorted(lengths, reverse=True), [])
+        return best
+
+    random, extra = np.random.default_rng(5), []
+    for _ in range(60):
+        lengths = random.integers(1, 13, 8).tolist()
+        slots = sorted(packing.pack_lengths(collections.Counter(lengths), 16))
+        ends = [after.rank if after.length == slot.length else lengths.count(slot.length) for slot, after in zip(slots, [*slots[1:], slots[0]])]
+        ends[-1] = lengths.count(slots[-1].length)
+        used = max(slot.sequence + (end - slot.rank) // slot.each for slot, end in zip(slots, ends))
+        extra.append(used - fewest(lengths, 16))
+    assert min(extra) == 0 and max(extra) <= 1 and sum(extra) <= 3
 
 
 def test_bins_hold_the_fullest_combination():
@@ -212,6 +259,42 @@ def test_licence_notices_and_expressions(docs, empty):
     assert licenses.scan_licenses(docs).count() == docs.count() and licenses.scan_licenses(empty).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("line", "labels", "score"),
+    [
+        ("MIT This file is part of Foo, see README", "mit", 1.0),
+        ("Apache-2.0 OR MIT */ int main(void)", "apache-2,mit", 1.0),
+        ("GPL-3.0-or-later-->", "gpl-3", 0.5),
+        ("MIT</p> GPL-2.0", "mit", 1.0),
+        ("MIT and the files below are under BSD-2-Clause", "mit", 1.0),
+        ("mit or apache-2.0. See below", "apache-2,mit", 1.0),
+        ("(MIT AND (GPL-2.0-only WITH Classpath-exception-2.0)) more", "gpl-2,mit", 0.75),
+        ("LicenseRef-Own text", "licenseref-own", 0.3),
+        ("see the licence file", "", 0.0),
+        ("MIT AND", "mit", 1.0),
+    ],
+)
+def test_licence_expressions_end_with_their_grammar(line, labels, score):
+    assert licenses.scan(f"# SPDX-License-Identifier: {line}\nNext line")[5:] == (labels, score)
+
+
+def test_licence_places_equal_a_plain_search(spark, odd):
+    table = spark.read.parquet(f"{odd}/documents.parquet")
+    got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in licenses.scan_licenses(table).collect()}
+    found = 0
+    for r in table.collect():
+        words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (r.text or "").encode()))
+        places = []
+        for phrase, label in licenses.BASE_PHRASES.items():
+            parts = phrase.encode().split()
+            places += [(i, label) for i in range(len(words)) if words[i : i + len(parts)] == parts]
+        labels = ",".join(sorted({label for _, label in places}))
+        first, last = (min(places)[0], max(places)[0]) if places else (None, None)
+        assert got[r.doc_id] == (len(words), len(places), first, last, labels)
+        found += len(places)
+    assert found
+
+
 def test_held_out_accuracy(spark, odd, data_dir):
     root = f"{data_dir}/sf0.01"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
