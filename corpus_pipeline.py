@@ -66,7 +66,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The pieces of all documents with their places in the training sequences."""
-    return packing.pack_documents(docs, packing.default_rank_file())
+    return packing.pack_documents(docs, packing.default_vocabulary_file())
 
 
 STAGES = [
