@@ -20,7 +20,7 @@ def _events(spark: SparkSession, root: str, extras=()) -> DataFrame:
     return queue.sales_events(load(spark, root, "mensagens_venda"), extras)
 
 
-def partition_date_key(spark: SparkSession, root: str, base: str = "s3://datalake/filas") -> DataFrame:
+def partition_date_key(spark: SparkSession, root: str, base: str = "/lake/eventos") -> DataFrame:
     """Each event's UTC sale date as YYYY-MM-DD and the lake folder it lands in under ``base``."""
     from pyspark.sql import functions as F
 
@@ -223,7 +223,7 @@ def stratified_revenue_sample(spark: SparkSession, root: str, fraction: float =
 # DuckDB statements of the same results.
 
 PARTITION_DATE_KEY_SQL = SALES_EVENTS_SQL + """
-SELECT evento_id, strftime(data_venda, '%Y-%m-%d') AS dia, 's3://datalake/filas/dt=' || strftime(data_venda, '%Y-%m-%d') || '/' AS prefixo
+SELECT evento_id, strftime(data_venda, '%Y-%m-%d') AS dia, '/lake/eventos/dt=' || strftime(data_venda, '%Y-%m-%d') || '/' AS prefixo
 FROM sales
 """
 

@@ -21,6 +21,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(place)
 
 
+def whole_folders(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The folders ``name=<value>`` under ``path`` that a finished job has written."""
+    place, fs = _located(spark, f"{path}/{name}=*/_SUCCESS")
+    return [status.getPath().getParent().toString() for status in fs.globStatus(place)]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a working folder; only for folders that the calling job created itself."""
     place, fs = _located(spark, path)

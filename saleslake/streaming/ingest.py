@@ -50,6 +50,7 @@ def write_lake_stream(
     max_rows_per_file: int | None = None,
     available_now: bool = True,
     prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Append a stream with a ``dt`` column to a dated Parquet lake, each micro-batch exactly once.
 
@@ -82,7 +83,7 @@ def write_lake_stream(
         while staged and staged[0] != folder:
             remove_folder(spark, staged.pop(0))
 
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(land)
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(land)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from saleslake.sources import lake, queue
-from saleslake.streaming import ingest, jobs
+from saleslake.streaming import ingest, jobs, marked as marks
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -49,13 +49,13 @@ def test_late_events_and_restarts(spark, scratch):
     for step, (secs, want) in enumerate(zip(steps, expected)):
         write_step(spark, src, step, secs, offset)
         offset += len(secs)
-        jobs.start_event_marking(stream(spark, src), marked, f"{scratch}/mark_chk").awaitTermination()
-        jobs.start_category_windows(jobs.marked_events(spark, marked), out, chk).awaitTermination()
-        jobs.start_late_quarantine(jobs.marked_events(spark, marked), late, late_chk).awaitTermination()
+        marks.start_event_marking(stream(spark, src), marked, f"{scratch}/mark_chk").awaitTermination()
+        marks.start_category_windows(spark, marked, out, chk).awaitTermination()
+        marks.start_late_quarantine(spark, marked, late, late_chk).awaitTermination()
         assert sink_counts(spark, out) == want
     # a restart without new input adds nothing
-    jobs.start_event_marking(stream(spark, src), marked, f"{scratch}/mark_chk").awaitTermination()
-    jobs.start_category_windows(jobs.marked_events(spark, marked), out, chk).awaitTermination()
+    marks.start_event_marking(stream(spark, src), marked, f"{scratch}/mark_chk").awaitTermination()
+    marks.start_category_windows(spark, marked, out, chk).awaitTermination()
     assert sink_counts(spark, out) == expected[-1]
     quarantined = [int((r.data_venda.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()) for r in spark.read.parquet(late).collect()]
     assert quarantined == [5]
@@ -89,7 +89,7 @@ def test_running_totals_and_bad_message_quarantine(spark, odd, scratch):
 
     src = spark.readStream.schema(queue.MESSAGE_SCHEMA).option("pathGlobFilter", "mensagens_venda.parquet").parquet(odd)
     jobs.start_running_category_totals(src, f"{scratch}/totals", f"{scratch}/c1").awaitTermination()
-    totals = {r.categoria: r.eventos for r in spark.read.parquet(f"{scratch}/totals").collect()}
+    totals = {r.categoria: r.eventos for r in jobs.current_totals(spark, f"{scratch}/totals").collect()}
     batch = {r.categoria: r["count"] for r in sales.queue_event_parse(spark, odd).groupBy("categoria").count().collect()}
     assert totals == batch
     for q in jobs.start_bad_message_quarantine(src, f"{scratch}/q", f"{scratch}/ev", f"{scratch}/c2"):
@@ -101,8 +101,8 @@ def test_stream_windows_equal_batch_windows_once_closed(spark, odd, scratch):
     from saleslake.plans import sales
 
     src = spark.readStream.schema(queue.MESSAGE_SCHEMA).option("pathGlobFilter", "mensagens_venda.parquet").parquet(odd)
-    jobs.start_event_marking(src, f"{scratch}/m", f"{scratch}/mc").awaitTermination()
-    jobs.start_category_windows(jobs.marked_events(spark, f"{scratch}/m"), f"{scratch}/w", f"{scratch}/c").awaitTermination()
+    marks.start_event_marking(src, f"{scratch}/m", f"{scratch}/mc").awaitTermination()
+    marks.start_category_windows(spark, f"{scratch}/m", f"{scratch}/w", f"{scratch}/c").awaitTermination()
     streamed = spark.read.parquet(f"{scratch}/w").drop("dt")
     last = queue.valid_messages(spark.read.parquet(f"{odd}/mensagens_venda.parquet")).agg(F.max("data_venda")).first()[0]
     closed = sales.sales_window_agg(spark, odd).where(

@@ -5,12 +5,14 @@ than the newest one seen, like a consumer that lags on one partition.
 """
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.text import is_json, is_json_object
 from saleslake.plans.sales import queue_event_parse
 from saleslake.sources import queue
-from saleslake.streaming import ingest, jobs
+from saleslake.streaming import ingest, jobs, marked
+from saleslake.streaming.sources import EXPORT_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -41,21 +43,39 @@ def test_nothing_is_dropped_from_lagging_partitions(spark, data_dir, by_partitio
     batch = queue_event_parse(spark, root)
     landed = spark.read.parquet(f"{scratch}/lake").select(batch.columns)
     assert landed.exceptAll(batch).isEmpty() and batch.exceptAll(landed).isEmpty()
-    totals = {r.categoria: r.eventos for r in spark.read.parquet(f"{scratch}/totals").collect()}
+    totals = {r.categoria: r.eventos for r in jobs.current_totals(spark, f"{scratch}/totals").collect()}
     assert totals == {r.categoria: r["count"] for r in batch.groupBy("categoria").count().collect()}
     assert spark.read.parquet(f"{scratch}/bad").count() == queue.quarantine(messages).count()
     assert spark.read.parquet(f"{scratch}/events").count() == queue.valid_messages(messages).count()
 
 
-def test_every_event_is_counted_or_late_or_in_an_open_window(spark, data_dir, scratch):
+@pytest.mark.parametrize("side_by_side", [True, False])
+def test_every_event_is_counted_or_late_or_in_an_open_window(spark, data_dir, scratch, side_by_side):
+    """However triggers fall: all marked batches in one, one in each, or read while marking still runs."""
     messages = spark.read.parquet(f"{data_dir}/sf0.001/mensagens_venda.parquet")
-    for part in range(4):  # read in one run, a batch for each file
+    for part in range(4):
         messages.where(F.col("particao") % 4 == part).coalesce(1).write.mode("append").parquet(f"{scratch}/queue")
     source = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/queue")
-    jobs.start_event_marking(source, f"{scratch}/marked", f"{scratch}/c1").awaitTermination()
-    marked = jobs.marked_events(spark, f"{scratch}/marked")
-    jobs.start_category_windows(marked, f"{scratch}/windows", f"{scratch}/c2").awaitTermination()
-    jobs.start_late_quarantine(marked, f"{scratch}/late", f"{scratch}/c3").awaitTermination()
+    folder = f"{scratch}/marked"
+    if side_by_side:
+        args = {"available_now": False, "max_batches": 1}
+        running = [
+            marked.start_event_marking(source, folder, f"{scratch}/c1", available_now=False),
+            marked.start_category_windows(spark, folder, f"{scratch}/windows", f"{scratch}/c2", **args),
+            marked.start_late_quarantine(spark, folder, f"{scratch}/late", f"{scratch}/c3", **args),
+        ]
+        for query in running:  # each in turn has all that it reads by now
+            query.processAllAvailable()
+        for query in running:
+            query.stop()
+    else:
+        marked.start_event_marking(source, folder, f"{scratch}/c1").awaitTermination()
+        marked.start_category_windows(spark, folder, f"{scratch}/windows", f"{scratch}/c2").awaitTermination()
+        marked.start_late_quarantine(spark, folder, f"{scratch}/late", f"{scratch}/c3").awaitTermination()
+        again = marked.start_category_windows(spark, folder, f"{scratch}/windows2", f"{scratch}/c4", max_batches=1)
+        again.awaitTermination()
+        one, many = (spark.read.parquet(f"{scratch}/{name}") for name in ("windows", "windows2"))
+        assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
     events = queue.sales_events(messages)
     late = spark.read.parquet(f"{scratch}/late").select("evento_id")
     assert 0 < late.count() == late.distinct().count() < events.count()
@@ -66,6 +86,38 @@ def test_every_event_is_counted_or_late_or_in_an_open_window(spark, data_dir, sc
     assert wanted == {(r.categoria, r.window_end): r.qtd_eventos for r in spark.read.parquet(f"{scratch}/windows").collect()}
 
 
+def test_sessions_are_whole_however_batches_fall(spark, data_dir, scratch):
+    """Sales of one day at a time, so that sessions stay open from one batch to the next."""
+    from saleslake.operators.customers import customer_sessions
+
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/mensagens_venda.parquet")
+    ranked = messages.withColumn("part", F.ntile(6).over(Window.orderBy("publicado_em", "deslocamento")))
+    for part in range(1, 7):
+        ranked.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch}/queue")
+    source = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/queue")
+    marked.start_event_marking(source, f"{scratch}/marked", f"{scratch}/c1", marked.SESSION_LATENESS).awaitTermination()
+    marked.start_customer_sessions(spark, f"{scratch}/marked", f"{scratch}/sessions", f"{scratch}/c2", max_batches=1).awaitTermination()
+    on_time = marked.marked_events(spark, f"{scratch}/marked").where("NOT atrasado")
+    final = on_time.agg(F.max(F.unix_micros("data_venda"))).first()[0] - 3600 * 1_000_000
+    wanted = customer_sessions(on_time).where(F.unix_micros("fim") <= final)
+    got = spark.read.parquet(f"{scratch}/sessions").select(wanted.columns)
+    assert got.count() > 500 and got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty()
+
+
+def test_first_source_line_of_a_store_sale_lands(spark, scratch):
+    """Made-up lines: one sale in three copies that differ, two of them in one micro-batch."""
+    line = lambda number, day, value: (
+        "loja_1/vendas_2024-01-01.csv", number, f"7;1;2;Bebidas;1;{value};01/01/2024 10:00:00", f"2024-01-0{day} 00:00:00"
+    )
+    for batch in ([line(3, 2, "20,00"), line(2, 2, "10,00")], [line(2, 3, "30,00")]):
+        rows = spark.createDataFrame(batch, "arquivo string, linha int, texto string, carregado_em string")
+        rows.withColumn("carregado_em", F.col("carregado_em").cast("timestamp")).write.mode("append").parquet(f"{scratch}/lines")
+        reader = spark.readStream.schema(EXPORT_SCHEMA).parquet(f"{scratch}/lines")
+        for query in jobs.start_store_export_ingest(reader, f"{scratch}/lake", f"{scratch}/bad", f"{scratch}/c"):
+            query.awaitTermination()
+        assert [float(r.valor_total) for r in spark.read.parquet(f"{scratch}/lake").collect()] == [10.0]
+
+
 def test_spike_alerts_count_the_sales_of_lagging_partitions(spark, data_dir, scratch):
     messages = spark.read.parquet(f"{data_dir}/sf0.001/mensagens_venda.parquet")
     source = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1)
