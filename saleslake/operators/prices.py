@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.numbers import MONEY
+from saleslake.operators.enrich import left_lookup
 
 
 def price_periods(history: DataFrame) -> DataFrame:
@@ -19,24 +20,24 @@ def price_periods(history: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(history: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each list price of each product with what buyers paid while it held.
+def with_price_period(sales: DataFrame, periods: DataFrame, time_col: str = "data_venda") -> DataFrame:
+    """``sales`` with ``periodo``: the price period (start, price) of the product at the time of each sale, null if none.
 
-    Sales and price changes of a product are put in order of time, so each sale
-    takes the latest change before it.  Sales are summed per product and instant
-    first, which keeps a best-seller's rows few.
+    A product has few price changes, so they travel as one short list to its sales
+    and each sale picks its own period; no product's sales have to be sorted.
     """
+    lists = periods.groupBy("produto_id").agg(F.array_sort(F.collect_list(F.struct("valido_desde", "preco_lista"))).alias("periodos"))
+    begun = F.filter("periodos", lambda period: period["valido_desde"] <= F.col(time_col))
+    return left_lookup(sales, lists, "produto_id").withColumn("periodo", F.try_element_at(begun, F.lit(-1))).drop("periodos")
+
+
+def product_price_history(history: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each list price of each product with what buyers paid while it held."""
     periods = price_periods(history)
-    sold = sales.where("quantidade > 0 AND produto_id IS NOT NULL").groupBy("produto_id", F.col("data_venda").alias("quando")).agg(
+    sold = with_price_period(sales.where("quantidade > 0 AND produto_id IS NOT NULL"), periods)
+    paid = sold.where("periodo IS NOT NULL").groupBy("produto_id", "periodo.valido_desde").agg(
         F.count(F.lit(1)).alias("vendas"), F.sum("quantidade").alias("itens"), F.sum("valor_total").alias("valor_pago")
     )
-    timeline = sold.unionByName(periods.select("produto_id", F.col("valido_desde").alias("quando"), "valido_desde"), allowMissingColumns=True)
-    # A change comes before the sales of its own instant.
-    so_far = Window.partitionBy("produto_id").orderBy("quando", F.col("valido_desde").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    timeline = timeline.withColumn("valido_desde", F.last("valido_desde", ignorenulls=True).over(so_far))
-    paid = timeline.where("vendas IS NOT NULL").groupBy("produto_id", "valido_desde").agg(
-        *(F.sum(name).alias(name) for name in ("vendas", "itens", "valor_pago"))
-    )
     out = periods.join(paid, ["produto_id", "valido_desde"], "left")
     price = F.col("valor_pago").cast("double") / F.col("itens")
     return out.select(

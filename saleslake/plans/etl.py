@@ -20,7 +20,7 @@ from saleslake.sources import catalog, exports, lake
 def run_store_export_etl(lines: DataFrame, customers: DataFrame, products: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Run the pipeline on the given inputs; returns the target table read back."""
     spark = lines.sparkSession
-    clean, rejected = exports.treat(lines)
+    clean, rejected = exports.treat(lines, both=True)
     exports.write_rejected(rejected, quarantine)
     summary = stores.daily_segment_summary(clean, customers, products)
     lake.write_partitioned(summary, target, mode="overwrite")

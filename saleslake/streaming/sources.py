@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from saleslake.sources.queue import MESSAGE_SCHEMA
 
 EXPORT_SCHEMA = "arquivo string, linha int, texto string, carregado_em timestamp"
+CONFIRMATION_SCHEMA = "confirmacao_id bigint, particao int, deslocamento bigint, confirmado_em timestamp"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -34,6 +35,11 @@ def export_stream(spark: SparkSession, root: str, max_files: int | None = None)
     return table_stream(spark, root, "exportacao_vendas", EXPORT_SCHEMA, max_files)
 
 
+def confirmation_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The log of how far the queue has landed (``confirmacoes_lago``) as a stream."""
+    return table_stream(spark, root, "confirmacoes_lago", CONFIRMATION_SCHEMA, max_files)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Map records of Spark's Kafka source to the queue's message columns.
 
