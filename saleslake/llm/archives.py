@@ -6,10 +6,11 @@ whose payload another page already carries becomes a revisit record, which
 names that page instead of repeating the payload.
 
 Archives are written by Spark's text writer, which commits the files of finished
-tasks only and reaches any store that Spark does.  Its line end after each value
+tasks only and reaches any store that Spark does.  Its line end after each archive
 is made the one-byte content of a closing skippable frame, which decoders pass
-over.  Archives are read by Spark's binary file source, one file at a time, so
-``archive_bytes`` bounds a reader's memory.
+over.  Archives are read by Spark's binary file source, one file at a time.  A new
+archive starts once one has ``archive_bytes``, which bounds the memory of both sides;
+only a single larger record makes a larger archive.
 
 A null payload counts as empty.  Of equal payloads the row with the largest id is
 the response; if such a row repeats, each copy is.  A row without an id is a
@@ -173,7 +174,7 @@ def read_records(archive: bytes) -> Iterator[bytes]:
 def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0, archive_bytes: int = 16 << 20) -> None:
     """Write a record for every row of ``pages`` (page_id, url, html) to archives under ``path``.
 
-    Payloads of fewer than ``min_revisit_bytes`` bytes are always written out.
+    Payloads of fewer than ``min_revisit_bytes`` bytes are always written out.  Files hold an archive each.
     """
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
@@ -186,38 +187,43 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
     rows = joined.select("page_id", "url", "payload", F.when(revisits, F.col("response")).alias("refers_to"))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, held, size = None, [], 0
+        """Whole archives: a dictionary, trained on the task's first records, and frames up to ``archive_bytes``."""
+        coder, held, held_bytes, frames, size = None, [], 0, [], 0
         for batch in batches:
             for start in range(0, len(batch), 50):
                 for page_id, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.slice(start, 50).columns)):
                     held.append(record(page_id, url, date, payload, payload_digest(payload), refers_to))
-                    size += len(payload)
-                if coder is None or size > archive_bytes:
-                    if coder is None and len(held) < DICTIONARY_RECORDS and size < archive_bytes:
-                        continue  # more records first, to train the dictionary on
-                if coder is None:
-                    coder, first = _coder(held)
-                    yield first
-                yield _values([coder.compress(item) for item in held])
-                held, size = [], 0
+                    held_bytes += len(payload)
+                    if coder is None:
+                        if len(held) < DICTIONARY_RECORDS and held_bytes < archive_bytes:
+                            continue  # more records first, to train the dictionary on
+                        coder, dictionary = _coder(held)
+                    for item in held:
+                        frames.append(coder.compress(item))
+                        size += len(frames[-1])
+                        if size >= archive_bytes:
+                            yield _archive(dictionary, frames)
+                            frames, size = [], 0
+                    held, held_bytes = [], 0
         if held:
-            if coder is None:
-                coder, first = _coder(held)
-                yield first
-            yield _values([coder.compress(item) for item in held])
+            coder, dictionary = _coder(held)
+            frames = [coder.compress(item) for item in held]
+        if frames:
+            yield _archive(dictionary, frames)
 
-    frames = rows.mapInArrow(compress, "frame binary").select(F.col("frame").cast("string"))
-    frames.write.option("compression", "none").option("lineSep", "\n").text(path)
+    archives = rows.mapInArrow(compress, "archive binary").select(F.col("archive").cast("string"))
+    archives.write.option("compression", "none").option("lineSep", "\n").option("maxRecordsPerFile", 1).text(path)
 
 
-def _coder(records: list[bytes]) -> tuple[zstandard.ZstdCompressor, pa.RecordBatch]:
+def _coder(records: list[bytes]) -> tuple[zstandard.ZstdCompressor, bytes]:
+    """A compressor and the skippable frame that holds its dictionary."""
     dictionary = dictionary_for([item[:50_000] for item in records[:DICTIONARY_RECORDS]])
     data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    return zstandard.ZstdCompressor(level=3, dict_data=data), _values([struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary])
+    return zstandard.ZstdCompressor(level=3, dict_data=data), struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
 
 
-def _values(frames: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([frame + CLOSING_FRAME for frame in frames], pa.binary())], names=["frame"])
+def _archive(dictionary: bytes, frames: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([b"".join([dictionary, *frames, CLOSING_FRAME])], pa.binary())], names=["archive"])
 
 
 RECORD = pa.schema(

@@ -114,9 +114,13 @@ def _unpack(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
 
 
 def _with_id(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    table = table.filter(table["doc_id"].is_valid()).combine_chunks()
-    texts = table["text"].combine_chunks() if len(table) else pa.array([], pa.string())
-    return table["doc_id"].to_numpy(), texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
+    table = table.filter(table["doc_id"].is_valid())
+    return table["doc_id"].to_numpy(), _whole(table["text"])
+
+
+def _whole(texts: pa.ChunkedArray) -> pa.Array:
+    """One array of all texts, which may be more than the 2 GB that a plain string array holds."""
+    return texts.cast(pa.large_string()).combine_chunks()
 
 
 def first_documents(segments: np.ndarray, sizes: np.ndarray, docs: np.ndarray, window: int) -> np.ndarray:
@@ -153,13 +157,15 @@ def first_documents(segments: np.ndarray, sizes: np.ndarray, docs: np.ndarray, w
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, joint: str | None = None) -> DataFrame:
-    """``docs`` with n_words, n_removed and text without the words of repeated passages.
+    """``docs`` with n_words, n_removed, the repeated passages, and text without their words.
 
+    ``repeated`` lists each run of repeated words: its first word, its length and the
+    first document that holds the passage it starts with.
     The text keeps its layout: removed words go with the white space after them.
     With ``joint`` the remaining words are joined by it instead.  Other columns
-    stay, but for ones named n_words, n_removed or _shelf, which are replaced.
+    stay, but for ones named n_words, n_removed, repeated or _shelf, which are replaced.
     """
-    docs = docs.drop("n_words", "n_removed", "_shelf")
+    docs = docs.drop("n_words", "n_removed", "repeated", "_shelf")
     spark = docs.sparkSession
     # Shelves and shards exchange a row for each pair of them that has something in common.
     shelves = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -206,7 +212,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, joint: str |
         for anchor, prints, sizes, doc, pieces in found:
             for s, own in _split(anchor, shelves):
                 words = np.concatenate([pieces[i] for i in own.tolist()])
-                rows.append((s, prints[own], sizes[own].astype(np.int32), doc[own], (words >> np.uint64(32)).astype(np.uint32)))
+                rows.append((s, prints[own], sizes[own].astype(np.int32), doc[own], words))
         shelf = docs_["_shelf"][0].as_py() if len(docs_) else 0
         columns = list(zip(*rows)) or [[]] * 5
         return pa.table(
@@ -219,7 +225,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, joint: str |
     def search(table: pa.Table) -> pa.Table:
         """The first document of every window, back to the shelves that sent it."""
         prints, sizes, docs_, words = (
-            _unpack(table[name], kind) for name, kind in (("prints", np.uint64), ("sizes", np.int32), ("docs", np.int64), ("words", np.uint32))
+            _unpack(table[name], kind) for name, kind in (("prints", np.uint64), ("sizes", np.int32), ("docs", np.int64), ("words", np.uint64))
         )
         all_prints, all_sizes, all_docs, all_words = map(np.concatenate, (prints, sizes, docs_, words))
         all_sizes = all_sizes.astype(np.int64)
@@ -248,31 +254,33 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, joint: str |
         offsets = np.cumsum(sizes) - sizes
         order = np.argsort(prints, kind="stable")
         prints, offsets = prints[order], offsets[order]
-        docs_ = docs_.combine_chunks()
-        ids = docs_["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-        texts = docs_["text"].chunk(0) if len(docs_) else pa.array([], pa.string())
-        counts, removed, out = [], [], []
+        ids, texts = docs_["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy(), _whole(docs_["text"])
+        counts, removed, passages, out = [], [], [], []
         for p in stretches(ids, texts, window):
-            cover = np.zeros(len(p.words.hashes) + 1, np.int64)
+            cover, source = np.zeros(len(p.words.hashes) + 1, np.int64), np.zeros(len(p.words.hashes), np.int64)
             if len(prints):
                 spot = np.minimum(np.searchsorted(prints, p.print), len(prints) - 1)
                 hit = np.flatnonzero(prints[spot] == p.print)
                 n = p.windows[hit]
                 inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                earlier = first[np.repeat(offsets[spot[hit]], n) + inner] < np.repeat(p.doc[hit], n)
+                holder = first[np.repeat(offsets[spot[hit]], n) + inner]
+                earlier = holder < np.repeat(p.doc[hit], n)
                 start = (np.repeat(p.start[hit], n) + inner)[earlier]
+                source[start] = holder[earlier]
                 np.add.at(cover, start, 1)
                 np.add.at(cover, start + window, -1)
             gone = np.cumsum(cover)[:-1] > 0
             before = np.concatenate([[0], np.cumsum(gone)])
             counts += np.diff(p.words.first).tolist()
             removed += np.diff(before[p.words.first]).tolist()
+            passages.append(_intervals(p.words, gone, source))
             out += _remaining(p.words, gone, joint)
         nulls = docs_["text"].is_null().to_pylist()
         out = [None if null and joint is None else text for text, null in zip(out, nulls)]
         columns = {name: docs_[name] for name in names}
         columns["text"] = pa.array(out, pa.string())
-        return pa.table({**columns, "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
+        repeated = pa.chunked_array(passages, INTERVALS)
+        return pa.table({**columns, "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "repeated": repeated})
 
     by_shelf = shelved.groupBy("_shelf")
     held = by_shelf.applyInArrow(anchors, "shard long, shelf long, anchors binary")
@@ -282,7 +290,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, joint: str |
     )
     found = sent.groupBy("shard").applyInArrow(search, "shelf long, prints binary, sizes binary, first binary")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in shelved.schema if f.name != "_shelf")
-    return by_shelf.cogroup(found.groupBy("shelf")).applyInArrow(cut, f"{schema}, n_words long, n_removed long")
+    return by_shelf.cogroup(found.groupBy("shelf")).applyInArrow(
+        cut, f"{schema}, n_words long, n_removed long, repeated array<struct<start: long, words: long, first_doc: long>>"
+    )
+
+
+INTERVALS = pa.list_(pa.struct({"start": pa.int64(), "words": pa.int64(), "first_doc": pa.int64()}))
+
+
+def _intervals(words: Words, gone: np.ndarray, source: np.ndarray) -> pa.Array:
+    """Each text's runs of words that are ``gone``, with the first document that holds the window at their start."""
+    opening = np.concatenate([[True], ~gone[:-1]]) if len(gone) else gone
+    opening[words.first[:-1][words.first[:-1] < len(gone)]] = True
+    begin = np.flatnonzero(gone & opening)
+    length = np.bincount((np.cumsum(gone & opening) - 1)[gone], minlength=len(begin)) if len(begin) else begin
+    bounds = np.searchsorted(begin, words.first)
+    local = begin - np.repeat(words.first[:-1], np.diff(bounds))
+    values = pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in (local, length, source[begin])], names=["start", "words", "first_doc"])
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
 def _member(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

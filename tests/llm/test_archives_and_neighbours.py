@@ -59,3 +59,15 @@ def test_stages_keep_the_columns_and_clean_documents(spark, odd):
         assert len(held - {r.doc_id for r in kept.select("doc_id").collect()}) <= 0.01 * len(held)
     packed = corpus_pipeline.run(spark, odd)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").isEmpty() and not packed.isEmpty()
+
+
+def test_archives_stay_below_their_size(spark, scratch):
+    """Made-up pages of random letters, which hardly compress."""
+    random = np.random.default_rng(8)
+    pages = [(i, f"http://x/{i}", "".join(map(chr, random.integers(97, 123, 5000)))) for i in range(300)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    archives.write_archives(rows, f"{scratch}/warc", date="2024-01-01T00:00:00Z", archive_bytes=100_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(f"{scratch}/warc").select("length").collect()]
+    assert len(sizes) > 5 and max(sizes) < 100_000 + 32_768 + 6000
+    got = {r.page_id: bytes(r.payload).decode() for r in archives.read_archives(spark, f"{scratch}/warc").collect()}
+    assert got == {page_id: html for page_id, _, html in pages}

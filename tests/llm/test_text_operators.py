@@ -146,7 +146,7 @@ def test_index_finds_every_run():
 
 
 def expected_passages(rows, window=13):
-    first, kept = {}, collections.defaultdict(list)
+    first, kept, runs = {}, {}, {}
     for doc_id, text in sorted({(r[0], r[1]) for r in rows if r[0] is not None}, key=lambda r: r[0]):
         words = words_of(text)
         gone = [False] * len(words)
@@ -154,11 +154,13 @@ def expected_passages(rows, window=13):
             if first.setdefault(tuple(words[i : i + window]), doc_id) < doc_id:
                 gone[i : i + window] = [True] * window
         kept[doc_id] = (len(words), sum(gone), b" ".join(w for w, g in zip(words, gone) if not g).decode())
-    return kept
+        edges = [i for i in range(len(words) + 1) if (i < len(words) and gone[i]) != (i > 0 and gone[i - 1])]
+        runs[doc_id] = [(a, b - a, first[tuple(words[a : a + window])]) for a, b in zip(edges[::2], edges[1::2])]
+    return kept, runs
 
 
 def test_repeated_passages_are_removed(docs, rows, empty):
-    want = expected_passages(rows)
+    want, runs = expected_passages(rows)
     assert sum(removed for _, removed, _ in want.values()) > 200
     got = passages.remove_repeated_passages(docs, joint=" ").collect()
     assert len(got) == len(rows)
@@ -167,6 +169,7 @@ def test_repeated_passages_are_removed(docs, rows, empty):
             assert r.n_removed == 0
         else:
             assert (r.n_words, r.n_removed, r.text) == want[r.doc_id]
+            assert [tuple(run) for run in r.repeated] == runs[r.doc_id]
     layout = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
     assert all(words_of(layout[i].text) == words_of(text) for i, (_, _, text) in want.items())
     assert passages.remove_repeated_passages(empty).isEmpty()
@@ -319,7 +322,7 @@ def test_models_take_odd_rows(spark, docs, empty):
 
 def test_digest_of_kept_words(spark, odd):
     want = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
-    want = expected_passages(list(want.items()))
+    want, _ = expected_passages(list(want.items()))
     for r in passages.documents_without_repeats(spark, odd).collect():
         n, removed, text = want[r.doc_id]
         assert (r.n_words, r.n_removed, r.kept_sha256) == (n, removed, hashlib.sha256(text.encode()).hexdigest())
