@@ -3,8 +3,8 @@
 One hash function orders all shingles.  A document's sketch is the ``k``
 smallest hashes of its set.  Inverted lists are kept for short runs of
 consecutive retained values: two sets as similar as the threshold always share
-such a run when their sketches hold them whole, and otherwise miss one in about
-10^11 cases.  The union of two sketches estimates their
+such a run when their sketches hold them whole, and otherwise miss one in a few
+cases in a million at most.  The union of two sketches estimates their
 similarity, which removes most pairs; the rest is decided on the full sets.
 
 Documents with equal sets form one class, represented by its smallest id, so
@@ -32,7 +32,7 @@ from saleslake.llm.components import connected_components
 from saleslake.llm.words import split_words, window_hashes
 from saleslake.session import write_shared
 
-SKETCH_SIZE = 128
+SKETCH_SIZE = 64
 #: Members of a list that are compared in one task with as many others at most.
 LIST_BLOCK = 1024
 COLUMNS_AT_ONCE = 4096
