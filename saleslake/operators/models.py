@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from saleslake.functions.calendar import local_hour, utc_date
 from saleslake.operators.customers import customer_rfm_base, identified
 from saleslake.operators.enrich import left_lookup
-from saleslake.session import materialize
+from saleslake.session import materialize, write_shared
 
 FEATURES = ["f_recencia", "f_frequencia", "f_monetario"]
 
@@ -198,9 +198,9 @@ def anomaly_scores(events: DataFrame, products: DataFrame, offset_minutes: int =
     ``score`` adds the magnitudes; higher is more unusual.
     """
     qty = F.col("quantidade")
-    base = materialize(events.withColumn(
+    base = write_shared(events.withColumn(
         "_lp", F.when(qty > 0, F.log(F.col("valor_total").cast("double") / qty))
-    ).withColumn("_h", local_hour("data_venda", offset_minutes)))
+    ).withColumn("_h", local_hour("data_venda", offset_minutes)), "vendas")
     per_product = base.groupBy("produto_id").agg(
         F.percentile_approx("_lp", [0.25, 0.5, 0.75], 1000).alias("_q"),
         F.avg(qty.cast("double")).alias("_qm"),
@@ -209,18 +209,22 @@ def anomaly_scores(events: DataFrame, products: DataFrame, offset_minutes: int =
     per_hour = base.groupBy("cliente_id", "_h").agg(F.count(F.lit(1)).alias("_nh"))
     # Customer totals from the (customer, hour) counts: at most 24 rows per customer.
     hour_share = per_hour.withColumn("_nc", F.sum("_nh").over(Window.partitionBy("cliente_id")))
+    # One row for each hour of the day.
+    everyone = per_hour.groupBy("_h").agg(F.sum("_nh").alias("_na"))
+    everyone = everyone.withColumn("_todos", F.col("_na") / F.sum("_na").over(Window.partitionBy(F.lit(0)))).drop("_na")
     prices = products.select("produto_id", F.col("preco_lista").cast("double").alias("_lista"))
     scored = (
         base.join(per_product, "produto_id", "left")
         .join(hour_share, ["cliente_id", "_h"], "left")
         .join(prices, "produto_id", "left")
+        .join(F.broadcast(everyone), "_h", "left")
     )
     iqr = (F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)
     z_price = F.coalesce(F.abs(F.col("_lp") - F.col("_q")[1]) / F.greatest(iqr, F.lit(0.01)), F.lit(0.0))
     z_qty = F.coalesce(F.abs(qty - F.col("_qm")) / F.greatest(F.col("_qs"), F.lit(0.5)), F.lit(0.0))
     unit = F.col("valor_total").cast("double") / qty
     list_dev = F.when((qty > 0) & (F.col("_lista") > 0), F.abs(unit / F.col("_lista") - F.lit(1.0)))
-    rarity = F.coalesce(-F.log(F.col("_nh") / F.col("_nc")), F.lit(0.0))
+    rarity = -F.log(F.coalesce(F.col("_nh") / F.col("_nc"), "_todos"))
     return scored.select(
         "evento_id",
         "produto_id",

@@ -34,6 +34,11 @@ def account_daily_running_instances(spark: SparkSession, root: str) -> DataFrame
     return inv.account_daily_running_instances(load(spark, root, "inventario_nuvem"), cloud_inventory_flatten(spark, root))
 
 
+def account_concurrent_instances(spark: SparkSession, root: str) -> DataFrame:
+    """Most instances running at the same time and total running hours, per account and day."""
+    return inv.account_concurrent_instances(load(spark, root, "inventario_nuvem"), cloud_inventory_flatten(spark, root))
+
+
 # DuckDB statements of the same results.
 INVENTORY_ENTRIES_SQL = """
 WITH d AS (SELECT coleta_id, conta, regiao, make_timestamp(epoch_us(coletado_em)) AS coletado_em, documento::JSON AS j
@@ -70,3 +75,20 @@ ACCOUNT_DAILY_RUNNING_INSTANCES_SQL = INVENTORY_ENTRIES_SQL + """
 , r2 AS (SELECT conta, CAST(coletado_em AS DATE) AS dia, count(DISTINCT id) AS em_execucao FROM e WHERE estado = 'running' AND id IS NOT NULL GROUP BY 1, 2)
 SELECT t.conta, t.dia, t.coletas, coalesce(r2.em_execucao, 0) AS em_execucao FROM t LEFT JOIN r2 USING (conta, dia)
 """
+
+# Counts the runs that cover each start of a run and each midnight, and adds up each run's part of a day.
+ACCOUNT_CONCURRENT_INSTANCES_SQL = INVENTORY_ENTRIES_SQL + """
+, a AS (SELECT conta, min(epoch_us(coletado_em)) AS de, max(epoch_us(coletado_em)) AS fim FROM inventario_nuvem GROUP BY 1)
+, c AS (SELECT conta, id, epoch_us(coletado_em) AS t, coleta_id, max(estado) AS estado FROM e WHERE id IS NOT NULL AND estado IS NOT NULL GROUP BY ALL)
+, n AS (SELECT *, lead(t) OVER (PARTITION BY conta, id ORDER BY t, coleta_id) AS ate FROM c)
+, x AS (SELECT n.conta, t, coalesce(ate, fim + 1) AS ate, least(coalesce(ate, fim), fim) AS parado FROM n JOIN a USING (conta) WHERE estado = 'running')
+, g AS (SELECT conta, unnest(range(de // 86400000000, fim // 86400000000 + 1)) AS d FROM a)
+, q AS (SELECT conta, d, d * 86400000000 AS t FROM g UNION SELECT conta, t // 86400000000, t FROM x)
+, k AS (SELECT q.conta, q.d, q.t, count(x.t) AS ativas FROM q LEFT JOIN x ON x.conta = q.conta AND x.t <= q.t AND q.t < x.ate GROUP BY ALL)
+, p AS (SELECT conta, d, max(ativas) AS pico, arg_max(t, struct_pack(ativas, antes := -t)) AS em FROM k GROUP BY 1, 2)
+, h AS (SELECT g.conta, g.d, sum(greatest(least(parado, (g.d + 1) * 86400000000) - greatest(x.t, g.d * 86400000000), 0)) AS tempo
+        FROM g JOIN x ON x.conta = g.conta GROUP BY 1, 2)
+SELECT p.conta, DATE '1970-01-01' + CAST(p.d AS INTEGER) AS dia, pico, CASE WHEN pico > 0 THEN make_timestamp(em) END AS pico_em,
+       CAST(coalesce(tempo, 0) AS DOUBLE) / 3600000000 AS horas
+FROM p LEFT JOIN h ON h.conta = p.conta AND h.d = p.d
+"""

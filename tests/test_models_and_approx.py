@@ -101,3 +101,13 @@ def test_anomaly_scores_cover_every_event(spark, odd):
     scores = sales.sales_anomaly_scores(spark, odd)
     assert scores.count() == sales.queue_event_parse(spark, odd).count()
     assert scores.where(F.col("score").isNull()).count() == 0
+
+
+def test_unknown_customers_get_the_hours_of_all_buyers(spark):
+    """Made-up sales: three at 10:00 and one at 15:00 UTC, that one by an unknown buyer."""
+    rows = [(1, 1, 5, 1, 10.0, "2024-01-01T10:00:00Z"), (2, 1, 5, 1, 10.0, "2024-01-02T10:00:00Z"), (3, 2, 5, 1, 10.0, "2024-01-01T10:00:00Z"), (4, None, 5, 1, 10.0, "2024-01-01T15:00:00Z")]
+    sales = spark.createDataFrame(rows, "evento_id long, cliente_id long, produto_id long, quantidade int, valor_total double, data_venda string")
+    products = spark.createDataFrame([(5, 10.0)], "produto_id long, preco_lista double")
+    scores = models.anomaly_scores(sales.withColumn("data_venda", F.col("data_venda").cast("timestamp")), products).collect()
+    rarity = {r.evento_id: round(r.raridade_horario, 6) for r in scores}
+    assert rarity == {1: 0.0, 2: 0.0, 3: 0.0, 4: round(math.log(4), 6)}
