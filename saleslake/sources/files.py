@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+#: Files moved at the same time; a move is a copy, and so slow, on an object store.
+MOVES_AT_ONCE = 32
+
 
 def _located(spark: SparkSession, path: str):
     """The Hadoop path and its file system."""
@@ -42,11 +47,20 @@ def add_files(spark: SparkSession, staged: str, lake: str) -> None:
     make_folder(spark, lake)
     target, fs = _located(spark, lake)
     path = spark._jvm.org.apache.hadoop.fs.Path
-    for day in fs.globStatus(path(f"{staged}/dt=*")):
+
+    def add_day(day) -> list:
+        """Moves a new day whole; gives the files, and where they go, of one that the lake has."""
         place = path(target, day.getPath().getName())
         if not fs.exists(place) and fs.rename(day.getPath(), place):
-            continue
-        for file in fs.globStatus(path(day.getPath(), "*.parquet")):
-            moved = path(place, file.getPath().getName())
-            if not fs.rename(file.getPath(), moved) and not fs.exists(moved):
-                raise OSError(f"could not move {file.getPath()} to {moved}; are both in one file system?")
+            return []
+        files = [file.getPath() for file in fs.globStatus(path(day.getPath(), "*.parquet"))]
+        return [(file, path(place, file.getName())) for file in files]
+
+    def move(file, moved) -> None:
+        if not fs.rename(file, moved) and not fs.exists(moved):
+            raise OSError(f"could not move {file} to {moved}; are both in one file system?")
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        left = [pair for pairs in pool.map(add_day, fs.globStatus(path(f"{staged}/dt=*"))) for pair in pairs]
+        for _ in pool.map(lambda pair: move(*pair), left):
+            pass

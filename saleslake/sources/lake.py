@@ -124,18 +124,26 @@ def batch_profile(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _first_path(spark: SparkSession, path: str, day: _dt.date | str) -> str | None:
+    """Full path of the day's data file that sorts first (byte order), chosen from the listing alone."""
+    files = _data_files(spark, path).where(F.col("dt") == F.lit(str(day)).cast("date"))
+    return files.agg(F.min(F.col("caminho").cast("binary")).cast("string")).first()[0]
+
+
 def first_file(spark: SparkSession, path: str, day: _dt.date | str | None = None) -> DataFrame:
-    """The rows of the day's data file whose full path sorts first (byte order)."""
+    """The rows of the day's data file whose full path sorts first (byte order); no other file is opened."""
     day = day or today_utc()
-    rows = read_day(spark, path, day).withColumn("_file", F.col("_metadata.file_path"))
-    first = rows.agg(F.min(F.col("_file").cast("binary")).alias("_first"))
-    return rows.join(F.broadcast(first), F.col("_file").cast("binary") == F.col("_first"), "left_semi").drop("_file")
+    lake, first = read_lake(spark, path), _first_path(spark, path, day)
+    if first is None:
+        return lake.limit(0)
+    return spark.read.schema(lake.schema).option("basePath", path).parquet(first)
 
 
 def first_file_profile(spark: SparkSession, path: str, day: _dt.date | str | None = None) -> DataFrame:
-    """For the day's first data file: dt, its own column names and its row count."""
+    """For the day's first data file: dt, its own column names and its row count; no row for a day without files."""
     day = day or today_utc()
-    files = list_files(spark, path, day)
-    cols = file_columns(spark, path).withColumn("column_names", F.split("colunas", ","))
-    first = files.withColumn("_r", rank_in_day(files)).where(F.col("_r") == 1)
-    return first.join(cols, "caminho").select("dt", "column_names", F.col("linhas").alias("num_rows"))
+    first = _first_path(spark, path, day)
+    rows = spark.read.parquet(first) if first else read_lake(spark, path).drop("dt").limit(0)
+    names = F.array(*[F.lit(c) for c in rows.columns])
+    profile = rows.agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(str(day)).cast("date").alias("dt"), names.alias("column_names"), "num_rows")
+    return profile if first else profile.limit(0)

@@ -37,7 +37,8 @@ def test_round_trip_listing_and_profiles(spark, odd, scratch):
     assert first.column_names == list(queue.EVENT_COLUMNS) and 1 <= first.num_rows <= 50
     rows_first = lake.first_file(spark, path, "2024-01-15").count()
     assert rows_first == first.num_rows
-    assert lake.read_day(spark, path, "2031-01-01").count() == 0
+    for read in (lake.read_day, lake.first_file, lake.first_file_profile):
+        assert read(spark, path, "2031-01-01").count() == 0
 
 
 def test_partition_filter_reaches_the_scan(spark, odd, scratch):
