@@ -3,7 +3,8 @@
 Each text becomes a vector of transformed statistics.  For every language and
 source, the minimum-covariance-determinant estimate finds the centre and the
 scatter of the three quarters of texts that lie closest together: starting from
-medians, each concentration step keeps the closest texts and estimates again.
+medians, each concentration step keeps the closest texts and estimates again,
+until the determinant of a group's scatter stops falling.
 Texts far from that centre by their Mahalanobis distance are rejected.
 Everything is DataFrame expressions: the estimates are small tables of moments,
 and the distance is a forward substitution through the Cholesky factor.
@@ -25,7 +26,8 @@ WINDOW = 5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 #: Share of a group's texts that the estimate rests on, and how much their scatter falls short of all texts' (five normal variables).
 CORE, CORE_SCATTER = 0.75, 1.49
-STEPS = 4
+#: A step that makes the log determinant of a group's scatter factor fall by less was the group's last.
+LEAST_FALL = 0.001
 SMALL_GROUP = 100
 #: Squared distance that one in a thousand normal vectors of five components exceeds.
 FARTHEST = 20.515
@@ -103,6 +105,17 @@ def _distances(stats: DataFrame, estimates: DataFrame, names: list[str]) -> Data
     return out.select(*stats.columns, distance.alias("distance"))
 
 
+def _tighter(estimates: DataFrame, steps: DataFrame, names: list[str], first: bool) -> DataFrame:
+    """Each group's estimate after a step, and whether it still falls; a step that gains nothing is not taken."""
+    columns = [name for name in steps.columns if name != "part"]
+    size = lambda side: sum(F.log(F.col(f"{side}.l_{i}_{i}")) for i in range(len(names)))
+    both = estimates.select("part", F.struct(*columns).alias("old")).join(steps.select("part", F.struct(*columns).alias("new")), "part", "left")
+    # The medians' scatter is no determinant of a core, so the first step is always taken.
+    falls = F.col("new").isNotNull() & (F.lit(first) | (size("new") < size("old") - LEAST_FALL))
+    taken = both.withColumn("falls", F.coalesce(falls, F.lit(False)))
+    return taken.select("part", F.when(F.col("falls"), F.col("new")).otherwise(F.col("old")).alias("taken"), "falls").select("part", "taken.*", "falls")
+
+
 def robust_distances(stats: DataFrame, floors: dict[str, float]) -> DataFrame:
     """Rows (part, and a column for each of ``floors``) with their distance by each part's robust estimate."""
     names = list(floors)
@@ -116,9 +129,10 @@ def robust_distances(stats: DataFrame, floors: dict[str, float]) -> DataFrame:
         for i in range(len(names))
         for j in range(i + 1)
     ]
-    estimates = write_shared(_factor(spread.select("*", *scatter), names), "estimates")
-    for _ in range(STEPS):
-        near = _distances(stats, estimates, names)
+    estimates = write_shared(_factor(spread.select("*", *scatter), names).withColumn("falls", F.lit(True)), "estimates")
+    first = True
+    while not estimates.where("falls").isEmpty():
+        near = _distances(stats, estimates.where("falls"), names)
         limit = near.groupBy("part").agg(F.percentile_approx("distance", CORE).alias("limit"))
         core = near.join(write_shared(limit, "limits"), "part").where("distance <= limit")
         pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
@@ -129,7 +143,8 @@ def robust_distances(stats: DataFrame, floors: dict[str, float]) -> DataFrame:
         scatter = [
             (CORE_SCATTER * F.col(f"v_{i}_{j}") + (floors[names[i]] ** 2 if i == j else 0)).alias(f"c_{i}_{j}") for i, j in pairs
         ]
-        estimates = write_shared(_factor(moments.select("*", *scatter), names), "estimates")
+        steps = _factor(moments.select("*", *scatter), names)
+        estimates, first = write_shared(_tighter(estimates, steps, names, first), "estimates"), False
     return _distances(stats, estimates, names)
 
 

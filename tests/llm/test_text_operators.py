@@ -251,6 +251,23 @@ def test_outliers_do_not_hide_each_other(spark):
     assert np.mean([distance[i] < 14 for i in range(900)]) > 0.98
 
 
+def test_estimates_concentrate_until_they_settle(spark):
+    """Two groups; one starts far from its core and takes many steps."""
+    random, floor = np.random.default_rng(8), 0.01
+    groups = {"p": random.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 600), "q": random.normal(3, 1, (400, 2))}
+    groups["p"][:140] = random.normal([2, -1], 0.8, (140, 2))
+    table = spark.createDataFrame([(part, float(a), float(b), i) for part, rows in groups.items() for i, (a, b) in enumerate(rows)], "part string, a double, b double, i int")
+    got = {(r.part, r.i): r.distance for r in quality_rules.robust_distances(table, {"a": floor, "b": floor}).collect()}
+    for part, rows in groups.items():
+        centre = np.median(rows, axis=0)
+        scatter = np.diag((1.4826 * np.median(abs(rows - centre), axis=0)) ** 2)
+        for _ in range(200):
+            away = np.einsum("ij,jk,ik->i", rows - centre, np.linalg.inv(scatter), rows - centre)
+            core = rows[away <= np.sort(away)[int(np.ceil(quality_rules.CORE * len(rows))) - 1]]
+            centre, scatter = core.mean(axis=0), quality_rules.CORE_SCATTER * np.cov(core.T, bias=True) + floor**2 * np.eye(2)
+        assert np.allclose([got[part, i] for i in range(len(rows))], away, rtol=0.05, atol=0.05)
+
+
 def test_licence_notices_and_expressions(docs, empty):
     scan = dict(zip(("words", "base", "first", "last", "base_labels", "labels", "score"), licenses.scan("Under  the MIT-license. cc by nc; CC-BY-NC x")))
     assert scan == {"words": 11, "base": 3, "first": 0, "last": 7, "base_labels": "cc-by-nc,mit", "labels": "cc-by-nc,mit", "score": 0.2}
