@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from saleslake.sources import lake, queue
-from saleslake.streaming import ingest, jobs, marked as marks
+from saleslake.streaming import ingest, jobs, marked as marks, sources
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -109,3 +109,16 @@ def test_stream_windows_equal_batch_windows_once_closed(spark, odd, scratch):
         F.col("window_end") <= F.lit(last) - F.expr("INTERVAL 30 SECONDS")
     )
     assert streamed.exceptAll(closed).count() == 0 and closed.exceptAll(streamed).count() == 0
+
+
+def test_table_stream_reads_a_file_or_a_folder_of_files(spark, scratch):
+    os.makedirs(f"{scratch}/one")
+    spark.range(10).repartition(2).write.parquet(f"{scratch}/many/ids.parquet")
+    spark.range(10).coalesce(1).write.parquet(f"{scratch}/written")
+    part = [f for f in os.listdir(f"{scratch}/written") if f.endswith(".parquet")][0]
+    os.rename(f"{scratch}/written/{part}", f"{scratch}/one/ids.parquet")
+    for kind in ("one", "many"):
+        stream = sources.table_stream(spark, f"{scratch}/{kind}", "ids", "id bigint")
+        writer = stream.writeStream.option("checkpointLocation", f"{scratch}/{kind}_chk").trigger(availableNow=True)
+        writer.format("parquet").start(f"{scratch}/{kind}_out").awaitTermination()
+        assert sorted(r.id for r in spark.read.parquet(f"{scratch}/{kind}_out").collect()) == list(range(10))
