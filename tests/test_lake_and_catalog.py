@@ -41,6 +41,23 @@ def test_round_trip_listing_and_profiles(spark, odd, scratch):
         assert read(spark, path, "2031-01-01").count() == 0
 
 
+def test_profile_of_many_small_files_opens_each_once_in_few_tasks(spark, scratch, monkeypatch):
+    path, days = f"{scratch}/pequenos", [dt.date(2024, 1, 15), dt.date(2024, 1, 16)]
+    for n, day in enumerate(days, 1):
+        rows = spark.range(6 * n).select(F.col("id").alias("evento_id"), F.lit(day).alias("dt"))
+        rows.repartition(6).write.mode("append").partitionBy("dt").option("maxRecordsPerFile", 1).parquet(path)
+    monkeypatch.setattr(lake, "FOOTER_TASKS_PER_CORE", 1)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # a partition for each file
+        tasks = lake.file_columns(spark, path).rdd.getNumPartitions()
+        profile = sorted(map(tuple, lake.batch_profile(spark, path).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert tasks == spark.sparkContext.defaultParallelism
+    assert profile == [(day, k, 1, "evento_id") for n, day in enumerate(days, 1) for k in range(1, 6 * n + 1)]
+
+
 def test_partition_filter_reaches_the_scan(spark, odd, scratch):
     path, _ = landed(spark, odd, scratch)
     plan = lake.read_day(spark, path, "2024-01-15")._jdf.queryExecution().executedPlan().toString()
