@@ -9,14 +9,16 @@ strictest, and an exception frees a licence halfway.
 ``score`` says how free the text is by all that it declares, from 0 (nothing
 declared, or nothing allowed) to 1 (permissive).  A null text counts as empty.
 An expression ends where its grammar does, so prose, markup or the end of a
-comment behind it adds no label.  Words are runs of ASCII letters, digits and
-non-ASCII characters, lower-cased in ASCII.
+comment behind it adds no label, nor does a bare licence name in the rest of its
+sentence; full notices count everywhere.  Words are runs of ASCII letters, digits
+and non-ASCII characters, lower-cased in ASCII.
 Whole texts are scanned; repeated rows and further columns change nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,6 +48,8 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "all rights reserved": "all-rights-reserved",
 }
+#: Those that are bare licence names.
+NAMES = {phrase for phrase, label in NOTICES.items() if label == phrase.replace(" ", "-")}
 TAG = "spdx license identifier"
 
 #: How free a licence is, by the start of its label; the longest start that fits counts.
@@ -62,6 +66,7 @@ _to_words = bytes(int(LOWER[b]) if ALPHANUMERIC[b] else 0x20 for b in range(256)
 _tagged = re.compile(r"SPDX-License-Identifier[ \t]*:?[ \t]*([^\r\n]*)", re.IGNORECASE)
 _symbol = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
 _identifier = re.compile(r".*[0-9-]|[A-Z]{2}")
+_sentence_end = re.compile(r"[.;!?](?=\s|$)|[<>]|\*/|SPDX-License-Identifier", re.IGNORECASE)
 
 
 def label_of(identifier: str) -> str:
@@ -82,14 +87,14 @@ def is_known(symbol: str) -> bool:
     return "exception" in label or any(label == start or label.startswith(f"{start}-") for start in FREEDOM)
 
 
-def read_expression(text: str) -> list[str]:
-    """The symbols of the licence expression that ``text`` starts with, parentheses closed.
+def read_expression(text: str) -> tuple[list[str], int]:
+    """The symbols of the licence expression that ``text`` starts with, parentheses closed, and its end.
 
     An operand is a known licence or looks like an identifier (a digit, a hyphen or
     two capitals).  Lower-case operators are common words, so a known name must follow.
     """
     symbols: list[str] = []
-    depth, at, whole, prose = 0, 0, ([], 0), False
+    depth, at, whole, prose = 0, 0, ([], 0, 0), False
     operand_next = True
     while found := _symbol.match(text, at):
         symbol, at = found[1].rstrip("-.:"), found.end()
@@ -109,8 +114,8 @@ def read_expression(text: str) -> list[str]:
             break
         symbols.append(symbol)
         if not operand_next:
-            whole = symbols.copy(), depth
-    return whole[0] + [")"] * whole[1]
+            whole = symbols.copy(), depth, found.start(1) + len(symbol)
+    return whole[0] + [")"] * whole[1], whole[2]
 
 
 def postfix(symbols: list[str]) -> list[str]:
@@ -136,7 +141,7 @@ def postfix(symbols: list[str]) -> list[str]:
 
 def evaluate(text: str) -> tuple[set[str], float]:
     """The labels of the licence expression that ``text`` starts with, and how free it is."""
-    order = postfix(read_expression(text))
+    order = postfix(read_expression(text)[0])
     if not order:
         return set(), 0.0
     labels: set[str] = set()
@@ -166,12 +171,23 @@ def _automaton():
     return automaton
 
 
-def scan(text: str) -> tuple:
-    """n_words, n_base, first_word, last_word, base_labels, labels and score of a text."""
+def spaced_words(text: str) -> tuple[int, str]:
+    """The number of words and the words with a space around each."""
     words = text.encode("utf-8", "surrogatepass").translate(_to_words).split()
     # One character for each byte, so that places in the string are places in the bytes.
-    line = (b" " + b" ".join(words) + b" ").decode("latin-1")
-    base, other, places, scores, tagged = set(), set(), [], [], False
+    return len(words), (b" " + b" ".join(words) + b" ").decode("latin-1")
+
+
+def names_behind(text: str) -> Counter[str]:
+    """Bare licence names between the expression that ``text`` starts with and the end of its sentence."""
+    rest = _sentence_end.split(text[read_expression(text)[1] :], maxsplit=1)[0]
+    return Counter(phrase for _, phrase in _automaton().iter(spaced_words(rest)[1]) if phrase in NAMES)
+
+
+def scan(text: str) -> tuple:
+    """n_words, n_base, first_word, last_word, base_labels, labels and score of a text."""
+    n_words, line = spaced_words(text)
+    base, notices, declared, places, scores, tagged = set(), Counter(), set(), [], [], False
     at = word = 0
     for end, phrase in _automaton().iter(line):
         if phrase in BASE_PHRASES:
@@ -183,14 +199,17 @@ def scan(text: str) -> tuple:
         elif phrase == TAG:
             tagged = True
         else:
-            other.add(NOTICES[phrase])
-    scores += map(freedom, base | other)
+            notices[phrase] += 1
     for expression in _tagged.findall(text) if tagged else ():
         labels, value = evaluate(expression)
-        other |= labels
-        scores += [value] if labels else []
+        if labels:
+            declared |= labels
+            scores.append(value)
+            notices -= names_behind(expression)
+    noticed = base | {NOTICES[phrase] for phrase in notices}
+    scores += map(freedom, noticed)
     first, last = (min(places), max(places)) if places else (None, None)
-    return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(base | other)), min(scores, default=0.0)
+    return n_words, len(places), first, last, ",".join(sorted(base)), ",".join(sorted(noticed | declared)), min(scores, default=0.0)
 
 
 COLUMNS = {

@@ -298,6 +298,22 @@ def test_licence_expressions_end_with_their_grammar(line, labels, score):
     assert licenses.scan(f"# SPDX-License-Identifier: {line}\nNext line")[5:] == (labels, score)
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("MIT and others under BSD-2-Clause\nBSD-2-Clause applies", "bsd-2-clause,mit"),
+        ("MIT. Parts are under BSD-2-Clause", "bsd-2-clause,mit"),
+        ("MIT */ /* BSD-3-Clause */", "bsd-3-clause,mit"),
+        ("MIT for this, SPDX-License-Identifier: BSD-3-Clause for that", "bsd-3-clause,mit"),
+        ("MIT, parts released into the public domain", "mit,public-domain"),
+        ("see BSD-2-Clause", "bsd-2-clause"),
+        ("MIT, not CC BY NC", "cc-by-nc,mit"),
+    ],
+)
+def test_only_bare_names_in_the_sentence_of_an_expression_are_left_out(text, labels):
+    assert licenses.scan(f"SPDX-License-Identifier: {text}")[5] == labels
+
+
 def test_licence_places_equal_a_plain_search(spark, odd):
     table = spark.read.parquet(f"{odd}/documents.parquet")
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in licenses.scan_licenses(table).collect()}
